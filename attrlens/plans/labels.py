@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from attrlens import session, spec
 from attrlens.operators import labels as ops
-from attrlens.sources import tables
+from attrlens.operators import ranking
+from attrlens.sources import store, tables
 
 
 def code_map_table(spark: SparkSession, root: str) -> DataFrame:
@@ -46,3 +49,47 @@ def annotation_key_profile(spark: SparkSession, root: str) -> DataFrame:
 def write_label_sidecars(spark: SparkSession, root: str) -> DataFrame:
     """Sidecar bodies (rel_path, body) of every label row, ready to be written."""
     return ops.sidecar_bodies(build_labels(spark, root))
+
+
+def holdout_split(spark: SparkSession, root: str, val_ratio: float = 0.2, seed: int = 42) -> DataFrame:
+    """Seeded exact 80/20 split of the label rows."""
+    return ranking.holdout_split(build_labels(spark, root), "path", val_ratio, seed).select("path", "split")
+
+
+def assign_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Seeded k-fold assignment of the label rows with exact fold sizes."""
+    return ranking.assign_folds(build_labels(spark, root), "path", k, seed).select("path", "fold")
+
+
+def label_upsert(spark: SparkSession, root: str, n_batches: int = 4) -> DataFrame:
+    """Merges annotation deliveries, in batches of increasing modified_at, into a label
+    table keyed by path; returns the final table."""
+    table = session.fresh_dir(spark, "label-upsert")
+    merge_deliveries(spark, root, table, n_batches)
+    return store.read(spark, table).select("path", "lot", "image_id", "modified_at", *spec.LABEL_FLAGS)
+
+
+def merge_deliveries(spark: SparkSession, root: str, table: str, n_batches: int = 4) -> int:
+    """Upserts label rows into ``table`` batch by batch; returns the last version.
+
+    Each batch holds the deliveries of one modified_at range; a row replaces
+    the stored one only if its delivery is newer (or equally new with a
+    greater body), so batches may be replayed in any order.
+    """
+    annotations = tables.annotation_files(spark, root)
+    code_map = code_map_table(spark, root)
+    micros = F.unix_micros("modified_at")
+    cuts = annotations.agg(
+        F.percentile_approx(micros, [i / n_batches for i in range(1, n_batches)], 10_000)
+    ).first()[0] or []
+    edges = [None, *sorted(set(cuts)), None]
+    version = 0
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (micros >= lo)
+        if hi is not None:
+            cond = cond & (micros < hi)
+        batch = ops.build_labels(annotations.where(cond), code_map, keep=("modified_at", "body"))
+        version = store.upsert_latest(spark, table, batch, ["path"], ["modified_at", "body"])
+    return version
