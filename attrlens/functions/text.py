@@ -30,7 +30,7 @@ def _lines(body: Column) -> Column:
         raw,
         lambda line, i: F.struct(
             (i + 1).alias("line_no"),
-            F.regexp_replace(line, "\r$", "").alias("line"),
+            F.regexp_replace(line, r"\r\z", "").alias("line"),
         ),
     )
 

@@ -56,3 +56,85 @@ def score_consistency(spark: SparkSession, root: str) -> DataFrame:
 def score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quantiles of beard and mustache per lot."""
     return ops.score_quantiles(latest_scores(spark, root))
+
+
+# ----------------------------------------------------------------- oracle SQL
+
+LATEST_SQL = r"""
+latest AS (
+  SELECT lot, filename, job_id, glasses, beard, mustache, color, hair, written_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY lot, filename ORDER BY written_at DESC, job_id DESC,
+      beard DESC NULLS LAST, mustache DESC NULLS LAST, glasses DESC NULLS LAST, color DESC NULLS LAST,
+      hair DESC NULLS LAST) AS rn
+    FROM score_results) WHERE rn = 1
+),
+onehot AS (
+  SELECT lot, filename,
+    (coalesce(glasses > 0.5 AND NOT isnan(glasses), false))::INT AS glasses,
+    (coalesce(beard > 0.5 AND NOT isnan(beard), false))::INT AS beard,
+    (coalesce(mustache > 0.5 AND NOT isnan(mustache), false))::INT AS mustache,
+    coalesce(color = 0, false)::INT AS blond, coalesce(color = 1, false)::INT AS light_brown,
+    coalesce(color = 2, false)::INT AS redhead, coalesce(color = 3, false)::INT AS dark_brown,
+    coalesce(color = 4, false)::INT AS gray_blue,
+    coalesce(hair = 0, false)::INT AS bald, coalesce(hair = 1, false)::INT AS short,
+    coalesce(hair = 2, false)::INT AS long
+  FROM latest
+),
+final AS (
+  SELECT lot, filename, replace(filename, '.png', '') AS image_name, beard AS barbe, mustache AS moustache,
+    glasses AS lunettes,
+    CASE WHEN bald = 1 THEN 0 WHEN short = 1 THEN 1 WHEN long = 1 THEN 2 ELSE 0 END AS taille_cheveux,
+    CASE WHEN blond = 1 THEN 0 WHEN light_brown = 1 THEN 1 WHEN redhead = 1 THEN 2 WHEN dark_brown = 1 THEN 3
+         WHEN gray_blue = 1 THEN 4 ELSE 0 END AS couleur_cheveux
+  FROM onehot
+)
+"""
+
+LATEST_SCORES_SQL = "WITH" + LATEST_SQL + "SELECT * FROM latest"
+
+SCORES_TO_ONEHOT_SQL = "WITH" + LATEST_SQL + "SELECT * FROM onehot"
+
+FINAL_VECTOR_SQL = "WITH" + LATEST_SQL + "SELECT * FROM final"
+
+PREVIEW_FINAL_SQL = "WITH" + LATEST_SQL + r"""
+SELECT (row_number() OVER (ORDER BY image_name, lot, filename) - 1)::INTEGER AS idx, *
+FROM final ORDER BY image_name, lot, filename LIMIT 5
+"""
+
+FACET_FILTER_SQL = "WITH" + LATEST_SQL + r"""
+SELECT lot, filename, glasses, beard, mustache, color, hair FROM latest
+WHERE coalesce(beard > 0.5 AND NOT isnan(beard), false)
+  AND NOT coalesce(glasses > 0.5 AND NOT isnan(glasses), false)
+  AND coalesce(CAST(hair AS VARCHAR) = '1', false)
+"""
+
+POSITIVE_COUNTS_SQL = r"""
+SELECT job_id, count(*)::BIGINT AS n_rows,
+  count_if(coalesce(glasses > 0.5 AND NOT isnan(glasses), false))::BIGINT AS n_glasses,
+  count_if(coalesce(beard > 0.5 AND NOT isnan(beard), false))::BIGINT AS n_beard,
+  count_if(coalesce(mustache > 0.5 AND NOT isnan(mustache), false))::BIGINT AS n_mustache
+FROM score_results GROUP BY job_id
+"""
+
+EXPORT_SELECTION_SQL = "WITH" + LATEST_SQL + r"""
+SELECT lot, filename, glasses, beard, mustache,
+  CASE color WHEN 0 THEN 'blond' WHEN 1 THEN 'châtain' WHEN 2 THEN 'roux' WHEN 3 THEN 'brun'
+             WHEN 4 THEN 'gris-bleu' ELSE '' END AS couleur_cheveux,
+  CASE hair WHEN 0 THEN 'chauve' WHEN 1 THEN 'court' WHEN 2 THEN 'long' ELSE '' END AS taille_cheveux
+FROM latest WHERE lot = 'inbox'
+"""
+
+SCORE_CONSISTENCY_SQL = r"""
+WITH d AS (
+  SELECT lot, filename, job_id,
+    coalesce(glasses > 0.5 AND NOT isnan(glasses), false) AS g,
+    coalesce(beard > 0.5 AND NOT isnan(beard), false) AS b,
+    coalesce(mustache > 0.5 AND NOT isnan(mustache), false) AS m,
+    coalesce(CAST(color AS VARCHAR), 'null') AS c, coalesce(CAST(hair AS VARCHAR), 'null') AS h
+  FROM score_results
+)
+SELECT lot, filename, count(DISTINCT job_id)::BIGINT AS n_jobs,
+       count(DISTINCT (g, b, m, c, h))::BIGINT AS n_variants
+FROM d GROUP BY lot, filename
+HAVING count(DISTINCT job_id) >= 2 AND count(DISTINCT (g, b, m, c, h)) >= 2
+"""
