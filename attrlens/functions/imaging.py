@@ -77,17 +77,28 @@ def _round_clip(x: np.ndarray) -> np.ndarray:
 def resize(rgb: np.ndarray, size: int = spec.TARGET_SIZE) -> np.ndarray:
     """Resize to size x size, ignoring aspect ratio: horizontal pass, then vertical,
     each rounded to 8 bits."""
-    h, w, _ = rgb.shape
+    h, w, c = rgb.shape
     out = rgb
     if w != size:
         wx = resample_matrix(w, size)
-        out = _round_clip(np.einsum("ow,hwc->hoc", wx, out.astype(np.float64)))
+        # (h*c, w) @ (w, size): channels ride along as extra rows.
+        planes = np.transpose(out, (0, 2, 1)).reshape(h * c, w).astype(np.float64)
+        out = np.transpose(_round_clip(planes @ wx.T).reshape(h, c, size), (0, 2, 1))
     if h != size:
         wy = resample_matrix(h, size)
-        out = _round_clip(np.einsum("oh,hwc->owc", wy, out.astype(np.float64)))
+        cols = out.reshape(h, -1).astype(np.float64)
+        out = _round_clip(wy @ cols).reshape(size, out.shape[1], c)
     return np.ascontiguousarray(out)
 
 
-def to_tensor(rgb: np.ndarray) -> np.ndarray:
-    """Channel-first float32 values in 0..1: index c*H*W + y*W + x."""
-    return (np.transpose(rgb, (2, 0, 1)).astype(np.float32) / np.float32(255.0)).reshape(-1)
+def to_tensor(rgb: np.ndarray, mean=None, std=None) -> np.ndarray:
+    """Channel-first float32 values in 0..1: index c*H*W + y*W + x.
+
+    With ``mean`` and ``std`` each channel c becomes (x - mean[c]) / std[c].
+    """
+    t = np.transpose(rgb, (2, 0, 1)).astype(np.float32) / np.float32(255.0)
+    if mean is not None:
+        m = np.asarray(mean, dtype=np.float64).reshape(-1, 1, 1)
+        s = np.asarray(std, dtype=np.float64).reshape(-1, 1, 1)
+        t = ((t.astype(np.float64) - m) / s).astype(np.float32)
+    return t.reshape(-1)

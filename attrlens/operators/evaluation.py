@@ -55,95 +55,104 @@ def confusion(p: DataFrame) -> DataFrame:
     return long.groupBy("task", "true_class", "pred_class").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _hit(c: DataFrame) -> Column:
+def _hit() -> Column:
     return F.coalesce(F.col("true_class") == F.col("pred_class"), F.lit(False))
 
 
-def task_accuracy(conf: DataFrame) -> DataFrame:
-    """Pooled accuracy per task; 0.0 when there are no pairs."""
-    tasks = conf.sparkSession.createDataFrame([(t,) for t in TASK_CLASSES], "task string")
-    acc = conf.groupBy("task").agg(
-        F.sum("n").alias("n_pairs"), F.sum(F.when(_hit(conf), F.col("n")).otherwise(0)).alias("hits")
-    )
-    out = tasks.join(acc, "task", "left")
-    return out.select(
-        "task", F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
-        F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col("n_pairs").cast("double")), F.lit(0.0))
-        .alias("accuracy"),
-    )
-
+def class_stats(conf: DataFrame) -> DataFrame:
+    """Per (task, class): tp, fp, fn and whether the class counts for macro F1.
 
-def _class_counts(conf: DataFrame) -> DataFrame:
-    """Per (task, class): tp, fp, fn, for classes seen as a true or a valid predicted index."""
+    A class counts when it occurs as a true class or as a valid predicted
+    index; a null or out-of-range prediction is only a miss of the true class.
+    Everything else is derived from this one small table, so the pairs are
+    aggregated once.
+    """
     k = F.create_map(*[F.lit(x) for t, n in TASK_CLASSES.items() for x in (t, n)])
-    valid_pred = F.col("pred_class").isNotNull() & (F.col("pred_class") >= 0) & (F.col("pred_class") < k[F.col("task")])
-    seen = conf.select("task", F.explode(F.array_compact(F.array(
-        F.col("true_class"), F.when(valid_pred, F.col("pred_class"))
-    ))).alias("cls")).distinct()
+    hit = _hit()
     contrib = conf.select("task", F.explode(F.array(
         F.struct(F.col("true_class").alias("cls"),
-                 F.when(_hit(conf), F.col("n")).otherwise(0).alias("tp"),
+                 F.when(hit, F.col("n")).otherwise(0).alias("tp"),
                  F.lit(0).cast("long").alias("fp"),
-                 F.when(_hit(conf), 0).otherwise(F.col("n")).alias("fn")),
+                 F.when(hit, 0).otherwise(F.col("n")).alias("fn")),
         F.struct(F.col("pred_class").alias("cls"),
                  F.lit(0).cast("long").alias("tp"),
-                 F.when(_hit(conf), 0).otherwise(F.col("n")).alias("fp"),
+                 F.when(hit, 0).otherwise(F.col("n")).alias("fp"),
                  F.lit(0).cast("long").alias("fn")),
     )).alias("x")).select("task", "x.*").where(F.col("cls").isNotNull())
-    counts = contrib.groupBy("task", "cls").agg(
+    stats = contrib.groupBy("task", "cls").agg(
         F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn")
     )
-    return seen.join(counts, ["task", "cls"], "left").na.fill(0, ["tp", "fp", "fn"])
+    valid = (F.col("cls") >= 0) & (F.col("cls") < k[F.col("task")])
+    seen = (F.col("tp") + F.col("fn") > 0) | ((F.col("tp") + F.col("fp") > 0) & valid)
+    return stats.withColumn("seen", seen)
 
 
 def _f1(tp: Column, fp: Column, fn: Column) -> Column:
     return F.coalesce(F.try_divide((2 * tp).cast("double"), (2 * tp + fp + fn).cast("double")), F.lit(0.0))
 
 
+def task_metrics(conf: DataFrame) -> DataFrame:
+    """One row per task: n_pairs, accuracy, tp/fp/fn/F1 of class 1, n_classes and macro F1.
+
+    Tasks without pairs get zeros.
+    """
+    stats = class_stats(conf)
+    one = F.col("cls") == 1
+    per_task = stats.groupBy("task").agg(
+        F.sum(F.col("tp") + F.col("fn")).alias("n_pairs"),
+        F.sum("tp").alias("hits"),
+        F.sum(F.when(one, F.col("tp")).otherwise(0)).alias("tp"),
+        F.sum(F.when(one, F.col("fp")).otherwise(0)).alias("fp"),
+        F.sum(F.when(one, F.col("fn")).otherwise(0)).alias("fn"),
+        F.count_if(F.col("seen")).alias("n_classes"),
+        F.avg(F.when(F.col("seen"), _f1(F.col("tp"), F.col("fp"), F.col("fn")))).alias("macro_f1"),
+    )
+    tasks = conf.sparkSession.createDataFrame([(t,) for t in TASK_CLASSES], "task string")
+    out = tasks.join(per_task, "task", "left")
+    z = F.lit(0)
+    return out.select(
+        "task",
+        F.coalesce("n_pairs", z).cast("long").alias("n_pairs"),
+        F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col("n_pairs").cast("double")), F.lit(0.0))
+        .alias("accuracy"),
+        F.coalesce("tp", z).cast("long").alias("tp"),
+        F.coalesce("fp", z).cast("long").alias("fp"),
+        F.coalesce("fn", z).cast("long").alias("fn"),
+        _f1(F.coalesce("tp", z), F.coalesce("fp", z), F.coalesce("fn", z)).alias("f1"),
+        F.coalesce("n_classes", z).cast("int").alias("n_classes"),
+        F.coalesce("macro_f1", F.lit(0.0)).alias("macro_f1"),
+    )
+
+
+def task_accuracy(conf: DataFrame) -> DataFrame:
+    """Pooled accuracy per task; 0.0 when there are no pairs."""
+    return task_metrics(conf).select("task", "n_pairs", "accuracy")
+
+
 def binary_f1(conf: DataFrame) -> DataFrame:
     """tp, fp, fn and F1 of class 1 for glasses, beard and mustache."""
-    tasks = conf.sparkSession.createDataFrame([(t,) for t in spec.BINARY_TASKS], "task string")
-    one = F.col("true_class") == 1
-    pred_one = F.col("pred_class") == 1
-    agg = conf.where(F.col("task").isin(*spec.BINARY_TASKS)).groupBy("task").agg(
-        F.sum(F.when(one & pred_one, F.col("n")).otherwise(0)).alias("tp"),
-        F.sum(F.when(~one & pred_one, F.col("n")).otherwise(0)).alias("fp"),
-        F.sum(F.when(one & ~pred_one, F.col("n")).otherwise(0)).alias("fn"),
-    )
-    out = tasks.join(agg, "task", "left").na.fill(0, ["tp", "fp", "fn"])
-    return out.select("task", F.col("tp").cast("long").alias("tp"), F.col("fp").cast("long").alias("fp"),
-                      F.col("fn").cast("long").alias("fn"), _f1(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"))
+    return task_metrics(conf).where(F.col("task").isin(*spec.BINARY_TASKS)).select("task", "tp", "fp", "fn", "f1")
 
 
 def macro_f1(conf: DataFrame) -> DataFrame:
     """Mean per-class F1 for color and hair over classes seen in truth or prediction."""
-    tasks = conf.sparkSession.createDataFrame([(t,) for t in spec.MULTICLASS_TASKS], "task string")
-    per_class = _class_counts(conf.where(F.col("task").isin(*spec.MULTICLASS_TASKS)))
-    agg = per_class.groupBy("task").agg(
-        F.count(F.lit(1)).cast("int").alias("n_classes"),
-        F.avg(_f1(F.col("tp"), F.col("fp"), F.col("fn"))).alias("macro_f1"),
-    )
-    out = tasks.join(agg, "task", "left")
-    return out.select("task", F.coalesce("n_classes", F.lit(0)).cast("int").alias("n_classes"),
-                      F.coalesce("macro_f1", F.lit(0.0)).alias("macro_f1"))
+    return task_metrics(conf).where(F.col("task").isin(*spec.MULTICLASS_TASKS)).select(
+        "task", "n_classes", "macro_f1")
 
 
 def evaluate(conf: DataFrame) -> DataFrame:
     """One row: pairs, five accuracies, three binary F1 and two macro F1."""
-    acc = task_accuracy(conf)
-    f1 = binary_f1(conf)
-    mf1 = macro_f1(conf)
-    metrics = (
-        acc.select(F.concat(F.lit("acc_"), "task").alias("k"), F.col("accuracy").alias("v"))
-        .unionByName(f1.select(F.concat(F.lit("f1_"), "task").alias("k"), F.col("f1").alias("v")))
-        .unionByName(mf1.select(F.concat(F.lit("f1_"), "task", F.lit("_macro")).alias("k"), F.col("macro_f1").alias("v")))
-        .unionByName(acc.where(F.col("task") == "glasses").select(F.lit("n_pairs").alias("k"), F.col("n_pairs").cast("double").alias("v")))
+    m = task_metrics(conf)
+
+    def pick(task: str, col: str) -> Column:
+        return F.max(F.when(F.col("task") == task, F.col(col)))
+
+    return m.agg(
+        pick("glasses", "n_pairs").alias("n_pairs"),
+        *[pick(t, "accuracy").alias(f"acc_{t}") for t in TASK_CLASSES],
+        *[pick(t, "f1").alias(f"f1_{t}") for t in spec.BINARY_TASKS],
+        *[pick(t, "macro_f1").alias(f"f1_{t}_macro") for t in spec.MULTICLASS_TASKS],
     )
-    wide = metrics.groupBy().pivot("k", [
-        "n_pairs", "acc_glasses", "acc_beard", "acc_mustache", "acc_color", "acc_hair",
-        "f1_glasses", "f1_beard", "f1_mustache", "f1_color_macro", "f1_hair_macro",
-    ]).agg(F.first("v"))
-    return wide.select(F.col("n_pairs").cast("long").alias("n_pairs"), *[c for c in wide.columns if c != "n_pairs"])
 
 
 def flag_accuracy(p: DataFrame) -> DataFrame:

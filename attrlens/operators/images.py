@@ -93,7 +93,7 @@ def _raster(decoded):
     return np.frombuffer(data, dtype=np.uint8).reshape(h, w, 3)
 
 
-def _process(mode: str, threshold: int, size: int, batches):
+def _process(mode: str, threshold: int, size: int, batches, norm=None):
     for batch in batches:
         contents = batch.column("content").to_pylist()
         keys = batch.drop_columns(["content"])
@@ -111,7 +111,7 @@ def _process(mode: str, threshold: int, size: int, batches):
                 keep.append(d is not None)
                 if d is not None:
                     img = imaging.resize(imaging.crop_to_foreground(_raster(d), threshold), size)
-                    feats.append(imaging.to_tensor(img))
+                    feats.append(imaging.to_tensor(img, *(norm or (None, None))))
             kept = keys.filter(pa.array(keep, pa.bool_()))
             flat = np.concatenate(feats) if feats else np.zeros(0, np.float32)
             offsets = np.arange(len(feats) + 1, dtype=np.int32) * (3 * size * size)
@@ -176,21 +176,26 @@ def pixel_job(images: DataFrame, mode: str, keys: list[str] = ("path", "lot", "i
     """Runs one pixel step over catalog rows carrying ``content``.
 
     mode: 'decode' (RGB raster), 'box' (x0, y0, x1, y1), 'crop', 'resize',
-    'segment' (crop then resize) or 'tensor' (segment, then channel-first
-    floats in 0..1; files that do not decode give no row).
+    'segment' (crop then resize), 'tensor' (segment, then channel-first
+    floats in 0..1; files that do not decode give no row) or 'normalized'
+    (tensor standardised per channel with the fixed means and deviations).
     """
     keys = list(keys)
     source = images.select(*keys, "content")
     fields = _key_fields(source, keys)
     if mode == "box":
         fields += [T.StructField(n, T.IntegerType()) for n in ("x0", "y0", "x1", "y1")]
-    elif mode == "tensor":
+    elif mode in ("tensor", "normalized"):
         fields += [T.StructField("features", T.ArrayType(T.FloatType()))]
     elif mode in ("decode", "crop", "resize", "segment"):
         fields += [T.StructField("image", IMAGE_TYPE)]
     else:
         raise ValueError(f"unknown pixel mode {mode!r}")
-    return source.mapInArrow(partial(_process, mode, threshold, size), T.StructType(fields))
+    if mode == "normalized":
+        fn = partial(_process, "tensor", threshold, size, norm=(spec.NORMALIZE_MEAN, spec.NORMALIZE_STD))
+    else:
+        fn = partial(_process, mode, threshold, size)
+    return source.mapInArrow(fn, T.StructType(fields))
 
 
 def image_health(files: DataFrame, threshold: int = spec.FOREGROUND_THRESHOLD) -> DataFrame:

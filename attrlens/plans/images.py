@@ -67,8 +67,8 @@ def image_tensors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalized_tensors(spark: SparkSession, root: str) -> DataFrame:
-    """Tensors standardised per channel."""
-    return ops.normalize_tensors(image_tensors(spark, root))
+    """Tensors standardised per channel, fused into the pixel stage."""
+    return _pixels(spark, root, "normalized")
 
 
 def dedup_by_stem(spark: SparkSession, root: str) -> DataFrame:
