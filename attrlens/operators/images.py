@@ -83,6 +83,20 @@ def approx_distinct_stems(images: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # ---------------------------------------------------------------- pixel stage
 
+def spread(df: DataFrame, key: str = "path") -> DataFrame:
+    """Spreads rows over at least the session's default parallelism before a Python stage.
+
+    Pixel work costs milliseconds per file, so a scan that yields fewer
+    partitions than there are task slots (one large Parquet row group, say)
+    would leave cores idle.  Rows are then hash-partitioned by ``key``; a
+    scan with enough partitions is left as it is and costs no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
 def _image_value(h: int, w: int, rgb: np.ndarray | bytes):
     data = rgb if isinstance(rgb, bytes) else np.ascontiguousarray(rgb).tobytes()
     return {"height": h, "width": w, "channels": 3, "data": data}
@@ -181,7 +195,7 @@ def pixel_job(images: DataFrame, mode: str, keys: list[str] = ("path", "lot", "i
     (tensor standardised per channel with the fixed means and deviations).
     """
     keys = list(keys)
-    source = images.select(*keys, "content")
+    source = spread(images.select(*keys, "content"))
     fields = _key_fields(source, keys)
     if mode == "box":
         fields += [T.StructField(n, T.IntegerType()) for n in ("x0", "y0", "x1", "y1")]
@@ -204,7 +218,7 @@ def image_health(files: DataFrame, threshold: int = spec.FOREGROUND_THRESHOLD) -
         files.schema["path"], files.schema["lot"], T.StructField("status", T.StringType()),
         T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
     ])
-    return files.select("path", "lot", "length", "content").mapInArrow(partial(_health, threshold), schema)
+    return spread(files.select("path", "lot", "length", "content")).mapInArrow(partial(_health, threshold), schema)
 
 
 def normalize_tensors(tensors: DataFrame, mean=spec.NORMALIZE_MEAN, std=spec.NORMALIZE_STD,
