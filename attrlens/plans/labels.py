@@ -61,7 +61,7 @@ def assign_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) ->
     return ranking.assign_folds(build_labels(spark, root), "path", k, seed).select("path", "fold")
 
 
-def label_upsert(spark: SparkSession, root: str, n_batches: int = 4) -> DataFrame:
+def label_upsert(spark: SparkSession, root: str, n_batches: int = 3) -> DataFrame:
     """Merges annotation deliveries, in batches of increasing modified_at, into a label
     table keyed by path; returns the final table."""
     table = session.fresh_dir(spark, "label-upsert")
