@@ -242,3 +242,24 @@ def test_score_stream_equals_batch_scoring(spark, data_root):
         b = batch[r["path"]]
         assert (r["glasses"], r["color"], r["hair"]) == (b["glasses"], b["color"], b["hair"])
         assert r["beard"] == pytest.approx(b["beard"]) and r["mustache"] == pytest.approx(b["mustache"])
+
+
+def test_search_writes_runs_the_experiment_queries_read(spark, data_root, tmp_path):
+    from attrlens.plans import experiments, training as training_plans
+
+    root = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "search")
+    summary = training_plans.run_search(spark, root, out, experiment="exp_small", n_trials=2, k=2, epochs=1)
+    runs = spark.read.parquet(f"{out}/tracking_runs.parquet").collect()
+    assert sorted(r["tags"]["phase"] for r in runs) == ["final", "tuning", "tuning"]
+    assert len({r["run_id"] for r in runs}) == 3
+    best = experiments.best_trial(spark, out).collect()
+    assert len(best) == 1
+    trial = training.trial_table(spark, 2, 42).where(F.col("trial") == summary["best_trial"]).first()
+    assert best[0]["lr"] == pytest.approx(trial["lr"]) and best[0]["batch_size"] == trial["batch_size"]
+    assert best[0]["loss"] == pytest.approx(summary["objective_loss"])
+    weights = spark.read.parquet(f"{out}/model_weights.parquet")
+    from attrlens.operators import weights as weight_ops
+
+    checks = weight_ops.check_weights(weights).collect()
+    assert checks and all(c["status"] == "ok" for c in checks)
