@@ -263,3 +263,35 @@ def test_search_writes_runs_the_experiment_queries_read(spark, data_root, tmp_pa
 
     checks = weight_ops.check_weights(weights).collect()
     assert checks and all(c["status"] == "ok" for c in checks)
+
+
+# Made-up learnable images for the test: the face box takes one of five
+# colours (the colour target) and a dark bar across the eyes marks glasses.
+_FILLS = ((200, 40, 40), (40, 200, 40), (40, 40, 200), (200, 200, 40), (120, 40, 160))
+
+
+def _learnable_frame(spark, n, seed):
+    rng = np.random.default_rng(seed)
+    rows = []
+    for i in range(n):
+        color, glasses = int(rng.integers(0, 5)), int(rng.integers(0, 2))
+        img = np.full((64, 64, 3), 255, np.uint8)
+        img[8:60, 12:52] = _FILLS[color]
+        if glasses:
+            img[20:26, 14:50] = 10
+        img = np.clip(img.astype(int) + rng.integers(-12, 13, img.shape), 0, 255).astype(np.uint8)
+        rows.append((f"data/syn/{seed}_{i:04d}.png", 0, glasses, int(rng.integers(0, 2)), int(rng.integers(0, 2)),
+                     color, int(rng.integers(0, 3)), img.tobytes()))
+    schema = "path string, fold int, glasses int, beard int, mustache int, color int, hair int, raster binary"
+    return spark.createDataFrame(rows, schema).repartition(2, "path").checkpoint(eager=True)
+
+
+def test_training_learns_held_out_signal(spark):
+    train, held_out = _learnable_frame(spark, 320, 1), _learnable_frame(spark, 120, 2)
+    # The full architecture, trained data-parallel over two shards.
+    _, history = training.fit(train, 5, 0.001, 16, seed=3, validation=held_out)
+    assert history[-1]["train_loss"] < history[0]["train_loss"]
+    assert history[-1]["acc_glasses"] >= 0.95
+    assert history[-1]["acc_color"] >= 0.9
+    # Beard is random noise here, so held-out accuracy stays near chance.
+    assert history[-1]["acc_beard"] <= 0.75
