@@ -295,3 +295,27 @@ def test_training_learns_held_out_signal(spark):
     assert history[-1]["acc_color"] >= 0.9
     # Beard is random noise here, so held-out accuracy stays near chance.
     assert history[-1]["acc_beard"] <= 0.75
+
+
+def test_pool_gradient_goes_to_first_maximum_under_ties():
+    rng = np.random.default_rng(11)
+    x = np.full((2, 8, 8, 3), 0.5, np.float32)  # flat regions make exact ties after the convolution
+    x[:, 4:, :4] = rng.random((2, 4, 4, 3), dtype=np.float32)
+    weight = rng.standard_normal((4, 3, 3, 3)).astype(np.float32)
+    bias = np.abs(rng.standard_normal(4)).astype(np.float32)
+    pooled, cache = cnn._conv_forward(x, weight, bias)
+    dpooled = rng.standard_normal(pooled.shape).astype(np.float32)
+    _, dweight, dbias = cnn._conv_backward(dpooled, weight, cache, need_dx=False)
+    _, cols, act, _ = cache
+    dact = np.zeros_like(act)
+    for b in range(2):
+        for y in range(4):
+            for xx in range(4):
+                for k in range(4):
+                    cells = [act[b, 2 * y + i, 2 * xx + j, k] for i, j in ((0, 0), (0, 1), (1, 0), (1, 1))]
+                    first = int(np.argmax(cells))
+                    i, j = ((0, 0), (0, 1), (1, 0), (1, 1))[first]
+                    dact[b, 2 * y + i, 2 * xx + j, k] = dpooled[b, y, xx, k]
+    dpre = (dact * (act > 0)).reshape(-1, 4)
+    assert np.allclose(dbias, dpre.sum(axis=0), atol=1e-5)
+    assert np.allclose(dweight, (dpre.T @ cols).reshape(4, 3, 3, 3).transpose(0, 3, 1, 2), atol=1e-4)
