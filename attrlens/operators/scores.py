@@ -40,8 +40,8 @@ def decoded(scores: DataFrame) -> DataFrame:
     return scores.select("*", *[is_yes(F.col(t)).cast("int").alias(f"{t}_yes") for t in spec.BINARY_TASKS])
 
 
-def to_onehot(scores: DataFrame) -> DataFrame:
-    """Eleven 0/1 prediction flags in the prediction file layout.
+def to_onehot(scores: DataFrame, keys: tuple[str, ...] = ("lot", "filename")) -> DataFrame:
+    """Eleven 0/1 prediction flags in the prediction file layout, after the ``keys`` columns.
 
     A null or out-of-range class index gives zeros for its whole group.
     """
@@ -50,8 +50,8 @@ def to_onehot(scores: DataFrame) -> DataFrame:
               for i, c in enumerate(spec.COLOR_CLASSES)]
     flags += [(F.coalesce(F.col("hair") == i, F.lit(False))).cast("int").alias(c)
               for i, c in enumerate(spec.HAIR_CLASSES)]
-    out = scores.select("lot", "filename", *flags)
-    return out.select("lot", "filename", *spec.PREDICTION_FLAGS)
+    out = scores.select(*keys, *flags)
+    return out.select(*keys, *spec.PREDICTION_FLAGS)
 
 
 def _first_one(cols: list[str]) -> Column:
@@ -59,14 +59,14 @@ def _first_one(cols: list[str]) -> Column:
     return F.greatest(F.array_position(arr, F.lit(1)) - 1, F.lit(0)).cast("int")
 
 
-def final_vector(onehot: DataFrame) -> DataFrame:
-    """Five-attribute output vector with the French column names.
+def final_vector(onehot: DataFrame, keys: tuple[str, ...] = ("lot", "filename")) -> DataFrame:
+    """Five-attribute output vector with the French column names, after the ``keys`` columns.
 
     Every lower-case '.png' is removed from the name; the class of each
     multi-class task is the position of its first set flag, 0 when none is set.
     """
     return onehot.select(
-        "lot", "filename",
+        *keys,
         F.replace(F.col("filename"), F.lit(".png"), F.lit("")).alias("image_name"),
         F.col("beard").alias("barbe"),
         F.col("mustache").alias("moustache"),

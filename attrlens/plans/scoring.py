@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attrlens import session
 from attrlens.operators import images as image_ops
+from attrlens.operators import scores as score_ops
 from attrlens.operators import scoring
 from attrlens.sources import tables
 
@@ -22,3 +23,18 @@ def predict_lot(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL, b
     cat = image_ops.catalog(tables.image_files(spark, root, with_content=True))
     scored = scoring.score_images(cat.select("path", "lot", "filename", "content"), weights, batch_size)
     return scored.select("lot", "filename", "path", "glasses", "beard", "mustache", "color", "hair")
+
+
+def predict_final_vector(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL,
+                         batch_size: int = 64) -> DataFrame:
+    """The final five-attribute vector of freshly scored images, end to end from the image files.
+
+    Scores every decodable image (see ``predict_lot``), expands the scores
+    into the eleven prediction flags and collapses them into the output
+    vector: image_name (the file name without '.png'), barbe, moustache,
+    lunettes, taille_cheveux, couleur_cheveux.  ``path`` is kept because two
+    files of one lot may share a file name.
+    """
+    keys = ("lot", "filename", "path")
+    onehot = score_ops.to_onehot(predict_lot(spark, root, model_id, batch_size), keys)
+    return score_ops.final_vector(onehot, keys)

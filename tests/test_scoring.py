@@ -49,3 +49,22 @@ def test_predict_lot_scores_and_refuses_partial_model(spark, data_root):
     assert all(0.0 <= r["beard"] <= 1.0 for r in rows)
     with pytest.raises(ValueError):
         scoring.predict_lot(spark, root, model_id="cnn_partial")
+
+
+def test_predict_final_vector_maps_fresh_scores(spark, data_root):
+    import os
+
+    from attrlens.plans import scoring
+
+    root = os.path.join(data_root, "sf0.01")
+    scored = {r["path"]: r for r in scoring.predict_lot(spark, root).collect()}
+    final = scoring.predict_final_vector(spark, root).collect()
+    assert final and len(final) == len(scored)
+    for r in final:
+        s = scored[r["path"]]
+        assert (r["lot"], r["filename"]) == (s["lot"], s["filename"])
+        assert r["image_name"] == s["filename"].replace(".png", "")
+        assert r["lunettes"] == int(s["glasses"] > 0.5)
+        assert r["barbe"] == int(s["beard"] > 0.5) and r["moustache"] == int(s["mustache"] > 0.5)
+        assert r["couleur_cheveux"] == s["color"]
+        assert r["taille_cheveux"] == s["hair"]
