@@ -319,3 +319,10 @@ def test_pool_gradient_goes_to_first_maximum_under_ties():
     dpre = (dact * (act > 0)).reshape(-1, 4)
     assert np.allclose(dbias, dpre.sum(axis=0), atol=1e-5)
     assert np.allclose(dweight, (dpre.T @ cols).reshape(4, 3, 3, 3).transpose(0, 3, 1, 2), atol=1e-4)
+
+
+def test_small_sets_train_on_fewer_shards(spark):
+    ex, _ = _example_frame(spark, 40, 12, 4)
+    assert training.training_shards(ex, 4) == 2  # 40 rows, 16 per shard at least
+    assert training.training_shards(ex, 2) == 4
+    assert training.training_shards(ex, 64) == 1
