@@ -107,8 +107,10 @@ def task_metrics(conf: DataFrame) -> DataFrame:
         F.count_if(F.col("seen")).alias("n_classes"),
         F.avg(F.when(F.col("seen"), _f1(F.col("tp"), F.col("fp"), F.col("fn")))).alias("macro_f1"),
     )
-    tasks = conf.sparkSession.createDataFrame([(t,) for t in TASK_CLASSES], "task string")
-    out = tasks.join(per_task, "task", "left")
+    # The five task names as an inline table.  per_task has at most one row
+    # per task name, so it is broadcast and the join needs no shuffle.
+    tasks = conf.sparkSession.range(1).select(F.explode(F.array(*[F.lit(t) for t in TASK_CLASSES])).alias("task"))
+    out = tasks.join(F.broadcast(per_task), "task", "left")
     z = F.lit(0)
     return out.select(
         "task",
