@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from attrlens.llm.common import id_crc32, table, without
 from attrlens.session import ship_package
 
-# Labelled texts of each class that the classifier is fitted on, and the longest of them in bytes.
+# Labelled texts of each class that the classifier is fitted on, about, and the longest of them in bytes.
 SAMPLE_PER_CLASS = 3_000
 SAMPLE_TEXT_BYTES = 32_768
 DICTIONARY_BYTES = 112_640
@@ -73,27 +73,33 @@ def _calibrate(features: np.ndarray, good: np.ndarray, ridge: float = 1.0) -> tu
     return mean, scale, weights
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id") -> QualityModel | None:
+def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> QualityModel | None:
     """Fits the classifier on a bounded sample of labelled texts; None unless both classes have two texts.
 
-    Up to SAMPLE_PER_CLASS texts of each class, none over SAMPLE_TEXT_BYTES,
-    are taken in hashed key order.  Half of them make the dictionaries, the
-    other half calibrates, since a dictionary flatters the texts it was made of.
+    About SAMPLE_PER_CLASS texts of each class, none empty or over
+    SAMPLE_TEXT_BYTES, are drawn by hashed key.  Only keys are joined with the
+    labels; then the drawn texts are fetched.  Half of them make the
+    dictionaries, the other half calibrates, since a dictionary flatters the
+    texts it was made of.
     """
-    usable = labelled.where((F.octet_length(text) > 0) & (F.octet_length(text) <= SAMPLE_TEXT_BYTES))
-    by_class = []
-    for value in (1, 0):
-        rows = usable.where(F.col(label) == value).orderBy(F.xxhash64(key), key).limit(SAMPLE_PER_CLASS).select(text).collect()
-        by_class.append([r[0].encode() for r in rows])
+    usable = docs.where(F.octet_length(text).between(1, SAMPLE_TEXT_BYTES))
+    labelled = usable.select(key).join(labels.where("quality in (0, 1)").select(key, "quality"), key)
+    count = {r[0]: r[1] for r in labelled.groupBy("quality").count().collect()}
+    if min(count.get(0, 0), count.get(1, 0)) < 2:
+        return None
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
+    share = F.when(F.col("quality") == 1, SAMPLE_PER_CLASS / count[1]).otherwise(SAMPLE_PER_CLASS / count[0])
+    drawn = labelled.where(draw <= share).dropDuplicates([key])
+    rows = usable.select(key, text).join(F.broadcast(drawn), key).collect()
+    rows = sorted((r["quality"], r[key], r[text].encode()) for r in rows)
+    by_class = [[r[2] for r in rows if r[0] == value] for value in (1, 0)]
     if min(map(len, by_class)) < 2:
         return None
     good, bad = (_dictionary(texts[::2]) for texts in by_class)
     held = [texts[1::2] for texts in by_class]
     features = _features(held[0] + held[1], _compressors(good, bad))
-    shares = labelled.groupBy(label).count().where(F.col(label).isin(0, 1)).collect()
     mean, scale, weights = _calibrate(features, np.repeat([1.0, 0.0], [len(held[0]), len(held[1])]))
-    # The sample takes the classes evenly; the score refers to how common they are.
-    count = {r[0]: r[1] for r in shares}
+    # The sample may take the classes more evenly than they are; the score refers to how common they are.
     weights[0] += np.log(count[1] / count[0]) - np.log(len(held[0]) / len(held[1]))
     return QualityModel(good, bad, mean, scale, weights)
 
@@ -123,7 +129,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     """
     docs = without(docs, "held_out", "score", "predicted")
     held_out = id_crc32(F.col(key)) % FOLDS == HELD_OUT_FOLD
-    model = fit_quality(docs.select(key, text).where(~held_out).join(labels.select(key, "quality"), key))
+    model = fit_quality(docs.where(~held_out), labels, text, key)
     scored = docs.withColumns({"held_out": held_out, "score": quality_score(docs.sparkSession, F.col(text), model)})
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
