@@ -19,9 +19,9 @@ MIN_SIMILARITY = 0.8
 # Texts that are 0.8 alike share a band with a chance of 1 - (1 - 0.8 ** 5) ** 25, or 0.99995.
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = BANDS * BAND_ROWS
-# Registers that two texts must share before they are compared outside their buckets' leaders:
-# three standard errors under what 0.8 alike texts share.
-SKETCH_MATCHES = 91
+# One bit of each of so many registers sketches a text.  Of two texts that are 0.8 alike a tenth of
+# the bits differ, give or take 9.6; three times that more are still compared.
+SKETCH_BITS, MAX_DIFFERING = 1024, 131
 _ELEMENT_BITS = 40
 
 
@@ -36,7 +36,8 @@ def _weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndar
             np.diff(np.append(first, len(keyed))))
 
 
-def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_texts: int) -> np.ndarray:
+def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_texts: int,
+               registers: int = REGISTERS) -> np.ndarray:
     """ProbMinHash signature of each text: for every register, the element that arrives there first.
 
     An element's arrivals are a Poisson process whose rate is its weight; each
@@ -44,56 +45,57 @@ def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_text
     than all of its text's registers were taken.  Two texts share a register's
     element with their probability Jaccard similarity.
     """
-    taken = np.full(n_texts * REGISTERS, np.inf)
-    holder = np.zeros(n_texts * REGISTERS, np.uint64)
+    taken = np.full(n_texts * registers, np.inf)
+    holder = np.zeros(n_texts * registers, np.uint64)
     state, time, turn = mix64(element + np.uint64(1)), np.zeros(len(element)), 0
     while len(element):
         turn += 1
         drawn = mix64(state + np.uint64(turn) * np.uint64(0x9E3779B97F4A7C15))
         time = time - np.log(((drawn >> np.uint64(20)).astype(float) + 1) / (1 << 44)) / weight
-        place = text * REGISTERS + (mix64(drawn) % np.uint64(REGISTERS)).astype(np.int64)
+        place = text * registers + (mix64(drawn) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(taken, place, time)
         won = taken[place] == time
         holder[place[won]] = element[won]
-        going = time < taken.reshape(n_texts, REGISTERS).max(1)[text]
+        going = time < taken.reshape(n_texts, registers).max(1)[text]
         text, element, weight, state, time = (x[going] for x in (text, element, weight, state, time))
-    return holder.reshape(n_texts, REGISTERS)
+    return holder.reshape(n_texts, registers)
 
 
-def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Exact probability Jaccard similarity of two texts' (elements, weights).
+def similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Exact Jaccard similarity of the shingle sets of each pair of texts; 1 if both have none."""
+    (text_a, element_a, _), (text_b, element_b, _) = _weighted_shingles(a), _weighted_shingles(b)
+    keys = np.concatenate([text.astype(np.uint64) << np.uint64(_ELEMENT_BITS) | element
+                           for text, element in ((text_a, element_a), (text_b, element_b))])
+    keys.sort()
+    both = np.bincount((keys[1:][keys[1:] == keys[:-1]] >> np.uint64(_ELEMENT_BITS)).astype(np.int64), minlength=len(a))
+    all_ = np.bincount(text_a, minlength=len(a)) + np.bincount(text_b, minlength=len(a)) - both
+    return np.where(all_ > 0, both / np.maximum(all_, 1), 1.0)
 
-    An element d that both have adds 1 / sum over d' of max(a[d'] / a[d], b[d'] / b[d]).
-    Ordered by the ratio of the two weights, each maximum switches sides at d.
-    """
-    elements, place = np.unique(np.concatenate([a[0], b[0]]), return_inverse=True)
-    if not len(elements):
-        return 1.0
-    x, y = np.zeros(len(elements)), np.zeros(len(elements))
-    x[place[: len(a[0])]], y[place[len(a[0]) :]] = a[1], b[1]
-    with np.errstate(divide="ignore"):
-        ratio = x / y
-    order = np.argsort(ratio, kind="stable")
-    x, y = x[order], y[order]
-    from_here, before = np.cumsum(x[::-1])[::-1], np.cumsum(y) - y
-    both = (x > 0) & (y > 0)
-    return float((1 / (from_here[both] / x[both] + before[both] / y[both])).sum())
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel().view(np.int64)), rows.shape[1]).cast(pa.list_(pa.int64()))
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band keys of each text, and a sketch with 4 bits of every register."""
+    """Band keys of each text.  A shingle weighs more the more often it occurs, by the logarithm."""
     for batch in batches:
         for first, texts in slices(batch.column("text")):
-            signed = signatures(*_weighted_shingles(texts), len(texts))
+            text, element, count = _weighted_shingles(texts)
+            signed = signatures(text, element, 1 + np.log(count), len(texts))
             keys = np.full((len(texts), BANDS), np.arange(BANDS), np.uint64)
             for i in range(BAND_ROWS):
-                keys = mix64(keys * np.uint64(0x9E3779B97F4A7C15) + signed[:, i::BAND_ROWS][:, :BANDS])
-            digits = np.zeros((len(texts), 128), np.uint8)
-            digits[:, :REGISTERS] = mix64(signed) & np.uint64(15)
-            sketch = (digits[:, ::2] << 4 | digits[:, 1::2]).copy().view(np.int64)
-            lists = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.ravel().view(np.int64)), x.shape[1]).cast(pa.list_(pa.int64()))
-            yield pa.record_batch([batch.column("node").slice(first, len(texts)), lists(keys), lists(sketch)],
-                                  names=["node", "bands", "sketch"])
+                keys = mix64(keys * np.uint64(0x9E3779B97F4A7C15) + signed[:, i::BAND_ROWS])
+            yield pa.record_batch([batch.column("node").slice(first, len(texts)), _lists(keys)], names=["node", "bands"])
+
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit of every register of each text's signature, with all shingles weighing the same."""
+    for batch in batches:
+        for first, texts in slices(batch.column("text")):
+            text, element, count = _weighted_shingles(texts)
+            bits = mix64(signatures(text, element, np.ones(len(count)), len(texts), SKETCH_BITS)) & np.uint64(1)
+            packed = np.packbits(bits.astype(bool), axis=1).view(np.int64)
+            yield pa.record_batch([batch.column("node").slice(first, len(texts)), _lists(packed)], names=["node", "sketch"])
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -101,24 +103,24 @@ def _alike(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFra
 
     @F.arrow_udf("double")
     def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-        def shingled(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for _, some in slices(column):
-                text, element, count = _weighted_shingles(some)
-                bounds = np.searchsorted(text, np.arange(len(some) + 1))
-                yield from ((element[i:j], count[i:j]) for i, j in zip(bounds[:-1], bounds[1:]))
-        return pa.array([probability_jaccard(x, y) for x, y in zip(shingled(a), shingled(b))], pa.float64())
+        runs = [similarities(some, b.slice(first, len(some))) for first, some in slices(a)]
+        return pa.array(np.concatenate([*runs, np.zeros(0)]))
 
     one = lambda side: texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
     return pairs.join(one("a"), "a").join(one("b"), "b").where(similarity("text_a", "text_b") >= min_similarity).select("a", "b")
 
 
-def _sketch_matches(a: Column, b: Column) -> Column:
-    """Registers whose 4 bits are equal in both sketches (the 3 unused ones not counted)."""
-    def differing(i: int) -> Column:
-        x = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
-        any_bit = reduce(Column.bitwiseOR, (F.shiftrightunsigned(x, n) for n in range(1, 4)), x)
-        return F.bit_count(any_bit.bitwiseAND(F.lit(0x1111111111111111)))
-    return F.lit(REGISTERS) - reduce(Column.__add__, map(differing, range(8)))
+def _differing(a: Column, b: Column) -> Column:
+    """Bits that differ between two sketches."""
+    return reduce(Column.__add__, (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64)))
+
+
+def _placed(led: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of buckets with their ``component`` and ``main``, that of the bucket's leader."""
+    named = components(links)
+    of = lambda side, name: named.select(F.col("node").alias(side), F.col("component").alias(f"_{name}"))
+    return led.join(of("node", "component"), "node", "left").join(of("leader", "main"), "leader", "left").select(
+        "band", "node", F.coalesce("_component", "node").alias("component"), F.coalesce("_main", "leader").alias("main"))
 
 
 def near_duplicate_links(docs: DataFrame, node: str = "node", text: str = "text",
@@ -129,14 +131,15 @@ def near_duplicate_links(docs: DataFrame, node: str = "node", text: str = "text"
     bucket of texts with an equal band has a leader, the one that shares most
     buckets with others, and each member is compared with it.  An original
     leads its edited copies in this way, and a group costs as many comparisons
-    as it has members.  Then every text outside its leader's component is
-    compared with those members of its buckets that other components hold, if
-    their sketches are near enough.
+    as it has members.  Then each text outside its leader's component, a stray,
+    is compared with a random member of that component in every bucket.  What
+    is still astray is compared with all members of its buckets that other
+    components hold, if their sketches are near enough.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(node).alias("node"), F.col(text).alias("text"))
-    signed = stage(texts.mapInArrow(_sign, "node long, bands array<long>, sketch array<long>"), "signatures").dropDuplicates(["node"])
-    banded = signed.select("node", F.explode("bands").alias("band"))
+    signed = stage(texts.mapInArrow(_sign, "node long, bands array<long>"), "signatures")
+    banded = signed.dropDuplicates(["node"]).select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stage(banded.join(shared, "band"), "buckets")
 
@@ -147,25 +150,29 @@ def near_duplicate_links(docs: DataFrame, node: str = "node", text: str = "text"
     near = stage(_alike(led.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(),
                         wanted, min_similarity), "near-links")
 
-    named = components(near)
-    of = lambda side: named.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
-    placed = led.join(of("node"), "node", "left").join(of("leader"), "leader", "left").select(
-        "band", "node", F.coalesce("node_component", "node").alias("component"),
-        F.coalesce("leader_component", "leader").alias("main")).join(signed.select("node", "sketch"), "node")
-    strays = placed.where(F.col("component") != F.col("main")).select(
+    placed = _placed(led, near)
+    guides = placed.where("component = main").groupBy("band").agg(F.min_by("node", F.xxhash64("band", "node")).alias("guide"))
+    guided = placed.where("component != main").join(guides, "band").select(F.col("node").alias("a"), F.col("guide").alias("b")).distinct()
+    near = stage(near.union(_alike(guided, wanted, min_similarity)), "near-links")
+
+    placed = stage(_placed(led, near), "placed")
+    open_ = placed.join(placed.where("component != main").select("band").distinct(), "band")
+    sketches = wanted.join(open_.select("node").distinct(), "node", "left_semi").mapInArrow(_sketch, "node long, sketch array<long>")
+    sketched = stage(open_.join(sketches, "node"), "sketches")
+    strays = sketched.where("component != main").select(
         "band", *(F.col(c).alias(f"stray_{c}") for c in ("node", "component", "sketch")))
-    apart = placed.join(strays, "band").where(
-        (F.col("component") != F.col("stray_component")) & (_sketch_matches(F.col("sketch"), F.col("stray_sketch")) >= SKETCH_MATCHES))
+    apart = sketched.join(strays, "band").where(
+        (F.col("component") != F.col("stray_component")) & (_differing(F.col("sketch"), F.col("stray_sketch")) <= MAX_DIFFERING))
     rest = apart.select(F.least("node", "stray_node").alias("a"), F.greatest("node", "stray_node").alias("b")).distinct()
-    return near.union(_alike(rest.join(near, ["a", "b"], "left_anti"), wanted, min_similarity))
+    return near.union(_alike(rest, wanted, min_similarity))
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Adds ``class_id`` to every row: rows have the same one if a chain of alike texts connects them.
 
-    Texts are alike if the probability Jaccard similarity of their five-word
-    shingles, weighted by count, is at least ``min_similarity``; words stand
-    between blanks, in lower case, and a text under five words is one shingle.
+    Texts are alike if they share ``min_similarity`` of their distinct
+    five-word shingles (Jaccard); words stand between blanks, in lower case,
+    and a text under five words is one shingle.
     Equal texts are always alike, so are null and empty ones.  Repeated rows
     stay, and a column named class_id is replaced.
     """
