@@ -6,6 +6,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrlens.llm import huffman
-from attrlens.llm.common import table
+from attrlens.llm.common import stage, table
 from attrlens.llm.shingles import slices
 from attrlens.session import fresh_dir, ship_package
 
@@ -30,6 +31,14 @@ _CODED = "key long, n_tokens long, bits array<long>, payload binary"
 _BLOCKS = ("file int, block int, before long, keys array<long>, n_tokens array<long>, offsets array<long>, payload binary")
 
 
+class _Places(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        return place
+
+
 class WordEncoder:
     """Ids of many texts at once.
 
@@ -37,62 +46,96 @@ class WordEncoder:
     those of its words, and each distinct word is encoded once.
     """
 
+    # Stands between words that are encoded together; as a word it is one id, which no other word has.
+    BORDER = "\x01"
+
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        border = self.tokenizer.encode(self.BORDER, add_special_tokens=False).ids
+        self.border = border[0] if len(border) == 1 else None
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _learn(self, new: list[bytes]) -> None:
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.places = _Places()
+        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some words, and how many each has."""
+        texts = [w.decode() for w in words]
+        joined = f" {self.BORDER} ".join([*texts, ""])
+        if self.border is not None and joined.count(self.BORDER) == len(texts):
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
+            borders = np.flatnonzero(ids == self.border)
+            return np.delete(ids, borders), np.diff(borders, prepend=-1) - 1
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for ids in coded for i in ids], np.int32), np.array([len(ids) for ids in coded])
+
+    def _learn(self, words: list[bytes]) -> None:
+        learnt = [self._ids(words[i : i + 1024]) for i in range(0, len(words), 1024)]
+        ids, sizes = (np.concatenate(x) for x in zip(*learnt))
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.ids = np.append(self.ids, np.fromiter((i for ids in coded for i in ids), np.uint32, sizes.sum()))
-        self.sizes = np.append(self.sizes, sizes)
+        self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes.astype(np.int32))
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text's followed by ``end_id``, and where each text begins (and the end)."""
-        if len(self.known) > REMEMBERED:
+        if len(self.places) > REMEMBERED:
             self.forget()
-        words = [(t.as_buffer().to_pybytes().split() if t.is_valid else []) for t in texts]
-        new = set().union(*words) - self.known.keys()
-        if new:
-            self._learn(sorted(new))
+        if not self.places:
+            self.places[b""] = 0  # stands for a text's end
+            self.ids, self.starts, self.sizes = np.array([end_id], np.int32), np.zeros(1, np.int64), np.ones(1, np.int32)
+        words = [(t.as_buffer().to_pybytes().split() if t.is_valid else []) + [b""] for t in texts]
         n_words = np.fromiter(map(len, words), np.int64, len(words))
-        at = np.fromiter((self.known[w] for text in words for w in text), np.int64, n_words.sum())
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int32, n_words.sum())
+        if len(self.places) > len(self.sizes):
+            self._learn(list(islice(self.places, len(self.sizes), None)))
         sizes = self.sizes[at]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(total[-1]) + np.repeat(self.starts[at] - total[:-1], sizes)]
-        ends = total[np.cumsum(n_words)]
-        return np.insert(ids, ends, end_id), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
+        total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        place = np.repeat(self.starts[at] - total[:-1], sizes)
+        place += np.arange(total[-1])
+        return self.ids[place], np.concatenate([[0], total[np.cumsum(n_words)]])
+
+
+def _tokenize(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    """Each text's ids, as 32-bit integers."""
+    encoder = WordEncoder(definition)
+    for batch in batches:
+        for first, texts in slices(batch.column("text")):
+            ids, starts = encoder.encode(texts)
+            coded = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(starts * 4), pa.py_buffer(ids.astype("<i4"))])
+            yield pa.record_batch([batch.column("key").slice(first, len(texts)), coded.cast(pa.binary())], names=["key", "ids"])
+
 
+def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column of texts' ids, and where each text begins (and the end)."""
+    starts = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1] // 4
+    return np.frombuffer(column.buffers()[2], "<i4")[starts[0] : starts[-1]], (starts - starts[0]).astype(np.int64)
 
-def _count_ids(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    encoder, counts = WordEncoder(definition), np.zeros(0, np.int64)
+
+def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(0, np.int64)
     for batch in batches:
-        for _, texts in slices(batch.column("text")):
-            found = np.bincount(encoder.encode(texts)[0], minlength=len(counts))
+        if len(batch):
+            found = np.bincount(_joined(batch.column("ids"))[0], minlength=len(counts))
             found[: len(counts)] += counts
             counts = found
     used = np.flatnonzero(counts)
     yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["id", "n"])
 
 
-def _code_texts(batches: Iterator[pa.RecordBatch], definition: str, lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _code_texts(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each text's coded ids, with the bit offset of every CHECKPOINT-th id."""
-    encoder, codes = WordEncoder(definition), huffman.canonical_codes(lengths)
+    codes = huffman.canonical_codes(lengths)
     for batch in batches:
-        for first, texts in slices(batch.column("text")):
-            ids, starts = encoder.encode(texts)
+        for first, column in slices(batch.column("ids")):
+            ids, starts = _joined(column)
             payload, byte_starts, bits = huffman.encode(ids, starts, lengths, codes)
             offsets = [bits[a:b:huffman.CHECKPOINT] - 8 * c for a, b, c in zip(starts[:-1], starts[1:], byte_starts)]
             yield pa.record_batch([
-                batch.column("key").slice(first, len(texts)), pa.array(np.diff(starts)), pa.array(offsets, pa.list_(pa.int64())),
+                batch.column("key").slice(first, len(column)), pa.array(np.diff(starts)), pa.array(offsets, pa.list_(pa.int64())),
                 pa.array([payload[a:b] for a, b in zip(byte_starts[:-1], byte_starts[1:])], pa.binary()),
             ], names=["key", "n_tokens", "bits", "payload"])
 
@@ -140,7 +183,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, key: str = "d
     ship_package(spark)
     shared = spark.sparkContext.broadcast(definition)
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    counted = texts.select("text").mapInArrow(lambda b: _count_ids(b, shared.value), "id long, n long")
+    tokenized = stage(texts.mapInArrow(lambda b: _tokenize(b, shared.value), "key long, ids binary"), "ids")
+    counted = tokenized.select("ids").mapInArrow(_count_ids, "id long, n long")
     # No more rows than the tokenizer has ids.
     counts = counted.groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     by_id = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
@@ -149,7 +193,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, key: str = "d
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{path}/code")
 
     files = max(1, math.ceil(int((by_id * lengths).sum()) / 8 / FILE_BYTES))
-    coded = texts.mapInArrow(lambda b: _code_texts(b, shared.value, lengths), _CODED)
+    coded = tokenized.mapInArrow(lambda b: _code_texts(b, lengths), _CODED)
     coded.repartitionByRange(files, "key").sortWithinPartitions("key").mapInArrow(_blocks, _BLOCKS).write.option(
         "compression", "none").parquet(f"{path}/blocks")
 
