@@ -62,6 +62,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield handed_on()
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """Words above the least count, to about a sixteenth of a power of two, that FREQUENT_WORDS at most reach.
+
+    The limit is read off a short table of how many words have which count,
+    so tasks return only words that are wanted.
+    """
+    step = F.floor(F.log2("n") * 16)
+    steps = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    within = [s["step"] for s, total in zip(steps, np.cumsum([s["count"] for s in steps])) if total <= FREQUENT_WORDS]
+    return counts.where(step >= within[-1] if within else F.lit(False))
+
+
 @dataclass
 class Model:
     """Start, change and emission probabilities; ``later`` starts windows inside a text."""
@@ -226,7 +238,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     n_train, n_distinct = words + n_texts, distinct + (n_texts > 0)
 
     # Symbols: frequent words, tails, the end.
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    frequent = sorted(_most_frequent(counts).collect(), key=lambda r: (-r["n"], r["word"]))
     symbol_of = {bytes(r["word"]): i for i, r in enumerate(frequent)}
     end = len(frequent) + TAIL_SYMBOLS
     tails = np.zeros((TAIL_SYMBOLS, 2))
