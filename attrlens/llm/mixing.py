@@ -95,6 +95,8 @@ def mix(docs: DataFrame, budget_share: float = 1.0, levels: tuple[str, ...] = LE
     order = F.xxhash64(F.lit(seed), F.col("_whole"), F.col(key))
     planned = keyed.join(plan, names).withColumn("_order", F.shiftrightunsigned(order, 11))
     planned = planned.withColumn("_cell", F.floor(F.col("_order") / float(1 << 53) * F.col("_cells")))
+    # Dealt by cell, not by source: a source's rows must not meet in one task.
+    planned = planned.repartition(*names, "_cell")
     cells = planned.groupBy(*names, "_cell").agg(F.sum(tokens).alias("_sum"))
     earlier = Window.partitionBy(*names).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.select(*names, "_cell", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
