@@ -19,7 +19,6 @@ CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 VALID_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 # Adam7 passes: (x start, y start, x step, y step).
 ADAM7 = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
-MAX_SIDE = 1 << 15
 
 
 class PngError(ValueError):
@@ -57,21 +56,17 @@ def _unfilter(raw: np.ndarray, height: int, row_bytes: int, bpp: int) -> np.ndar
     ftypes = rows[:, 0]
     if ftypes.max(initial=0) > 4:
         raise PngError("bad filter type")
+    if ftypes.max(initial=0) > 2:
+        return _by_diagonals(ftypes, rows[:, 1:], bpp)
     out = np.empty((height, row_bytes), dtype=np.uint8)
     prev = np.zeros(row_bytes, dtype=np.uint8)
     for y in range(height):
-        f = ftypes[y]
         line = rows[y, 1:]
-        if f == 0:
-            cur = line.copy()
-        elif f == 1:
-            cur = _sub(line, bpp)
-        elif f == 2:
-            cur = (line.astype(np.uint16) + prev).astype(np.uint8)
-        else:
-            cur = _sequential(line, prev, bpp, f)
-        out[y] = cur
-        prev = cur
+        if ftypes[y] == 1:
+            line = _sub(line, bpp)
+        elif ftypes[y] == 2:
+            line = line + prev
+        out[y] = prev = line
     return out
 
 
@@ -82,22 +77,30 @@ def _sub(line: np.ndarray, bpp: int) -> np.ndarray:
     return (np.cumsum(lanes, axis=0) % 256).astype(np.uint8).reshape(-1)[:n]
 
 
-def _sequential(line: np.ndarray, prev: np.ndarray, bpp: int, ftype: int) -> np.ndarray:
-    """Average (3) and Paeth (4) filters, which depend on the reconstructed left byte."""
-    f = line.tolist()
-    b = prev.tolist()
-    cur = [0] * len(f)
-    for i in range(len(f)):
-        a = cur[i - bpp] if i >= bpp else 0
-        if ftype == 3:
-            cur[i] = (f[i] + ((a + b[i]) >> 1)) & 0xFF
-        else:
-            c = b[i - bpp] if i >= bpp else 0
-            p = a + b[i] - c
-            pa, pb, pc = abs(p - a), abs(p - b[i]), abs(p - c)
-            pred = a if (pa <= pb and pa <= pc) else (b[i] if pb <= pc else c)
-            cur[i] = (f[i] + pred) & 0xFF
-    return np.array(cur, dtype=np.uint8)
+def _by_diagonals(ftypes: np.ndarray, lines: np.ndarray, bpp: int) -> np.ndarray:
+    """Reverses all filters of an image that uses Average (3) or Paeth (4).
+
+    A pixel depends on those to the left, above and above left, so all pixels
+    of one anti-diagonal are restored together.
+    """
+    height, row_bytes = lines.shape
+    width = -(-row_bytes // bpp)
+    # One more row above and one more pixel on the left are zero.
+    grid = np.zeros((height + 1, (width + 1) * bpp), np.int16)
+    grid[1:, bpp : bpp + row_bytes] = lines
+    pixels, kind = grid.reshape(-1, bpp), ftypes.astype(np.int16)[:, None]
+    for d in range(width + height - 1):
+        top, bottom = max(0, d - width + 1), min(height, d + 1)
+        first = (top + 1) * (width + 1) + d - top + 1
+        last = first + (bottom - top - 1) * width + 1
+        left, up, corner = (pixels[first - back : last - back : width] for back in (1, width + 1, width + 2))
+        k = kind[top:bottom]
+        to_left, to_up = np.abs(up - corner), np.abs(left - corner)
+        to_corner = np.abs(left + up - 2 * corner)
+        paeth = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = np.where(k == 4, paeth, np.where(k == 3, (left + up) >> 1, np.where(k == 2, up, left * (k == 1))))
+        pixels[first:last:width] = (pixels[first:last:width] + guess) & 255
+    return grid[1:, bpp : bpp + row_bytes].astype(np.uint8)
 
 
 def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndarray:
@@ -139,7 +142,7 @@ def decode(data: bytes) -> tuple[int, int, bytes]:
     width, height, depth, ctype_, comp, filt, interlace = header
     if ctype_ not in CHANNELS or depth not in VALID_DEPTHS[ctype_] or comp or filt or interlace > 1:
         raise PngError("unsupported header")
-    if not (0 < width <= MAX_SIDE and 0 < height <= MAX_SIDE):
+    if not (width and height):
         raise PngError("bad size")
     if ctype_ == 3 and palette is None:
         raise PngError("palette image without PLTE")
@@ -185,6 +188,14 @@ def decode(data: bytes) -> tuple[int, int, bytes]:
     return height, width, np.ascontiguousarray(rgb, dtype=np.uint8).tobytes()
 
 
+def raster_bytes(data: bytes | None) -> int:
+    """Bytes that the decoded raster would take, by the header alone; 0 without one."""
+    if not data or len(data) < 24 or data[:8] != SIGNATURE:
+        return 0
+    width, height = struct.unpack(">II", data[16:24])
+    return width * height * 3
+
+
 def try_decode(data: bytes | None) -> tuple[int, int, bytes] | None:
     if not data:
         return None

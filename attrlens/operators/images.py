@@ -83,18 +83,30 @@ def approx_distinct_stems(images: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # ---------------------------------------------------------------- pixel stage
 
+# Decoded pixels that one output batch holds.
+BATCH_RASTER_BYTES = 64 << 20
+
+
 def spread(df: DataFrame, key: str = "path") -> DataFrame:
-    """Spreads rows over at least the session's default parallelism before a Python stage.
+    """Deals rows by ``key`` to the session's shuffle partitions before a Python stage.
 
-    Pixel work costs milliseconds per file, so a scan that yields fewer
-    partitions than there are task slots (one large Parquet row group, say)
-    would leave cores idle.  Rows are then hash-partitioned by ``key``; a
-    scan with enough partitions is left as it is and costs no shuffle.
+    Pixel work costs milliseconds per file, far more than moving the encoded
+    file, and a table may be one large Parquet row group.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, key)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def bounded(batches, limit: int = BATCH_RASTER_BYTES):
+    """Cuts Arrow batches so that the decoded rasters of each stay under ``limit`` bytes, or are one image."""
+    for batch in batches:
+        start = size = 0
+        for i, content in enumerate(batch.column("content")):
+            more = png.raster_bytes(content.as_py())
+            if i > start and size + more > limit:
+                yield batch.slice(start, i - start)
+                start, size = i, 0
+            size += more
+        yield batch.slice(start)
 
 
 def _image_value(h: int, w: int, rgb: np.ndarray | bytes):
@@ -108,7 +120,7 @@ def _raster(decoded):
 
 
 def _process(mode: str, threshold: int, size: int, batches, norm=None):
-    for batch in batches:
+    for batch in bounded(batches):
         contents = batch.column("content").to_pylist()
         keys = batch.drop_columns(["content"])
         if mode == "box":

@@ -87,7 +87,9 @@ def approx_distinct_stems(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annotation_sample(spark: SparkSession, root: str, n: int = 5000, seed: int = 42) -> DataFrame:
-    """Up to n distinct stems across all lots, drawn by a seeded shuffle."""
+    """Up to n distinct stems across all lots, drawn by a seeded shuffle; fails when no image is found."""
+    if _catalog(spark, root).isEmpty():
+        raise ValueError(f"no image found under {root}")
     return ranking.sample_exact(dedup_by_stem(spark, root), "image_id", n, seed).select("image_id")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from attrlens import session, spec
 from attrlens.operators import labels as ops
 from attrlens.operators import ranking
-from attrlens.sources import store, tables
+from attrlens.sources import sinks, store, tables
 
 
 def code_map_table(spark: SparkSession, root: str) -> DataFrame:
@@ -47,8 +47,26 @@ def annotation_key_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_label_sidecars(spark: SparkSession, root: str) -> DataFrame:
-    """Sidecar bodies (rel_path, body) of every label row, ready to be written."""
-    return ops.sidecar_bodies(build_labels(spark, root))
+    """Sidecar bodies (rel_path, body) of every label row.
+
+    Fails when two label rows would share a file, which happens when a lot and
+    its subfolder hold annotations of one name.
+    """
+    bodies = ops.sidecar_bodies(build_labels(spark, root))
+    sinks.assert_unique(bodies, ["rel_path"], "label sidecars")
+    return bodies
+
+
+def run_label_sidecars(spark: SparkSession, root: str, out: str) -> int:
+    """Writes one sidecar file per label row under ``out``; returns how many."""
+    session.ship_package(spark)
+    bodies = ops.sidecar_bodies(build_labels(spark, root))
+    return sinks.write_files(bodies.select("rel_path", F.col("body").alias("payload")), out).agg(F.count("bytes")).first()[0]
+
+
+def run_labels_csv(spark: SparkSession, root: str, out: str) -> None:
+    """Writes the label table as CSV with a header: filename, then the eleven flags."""
+    sinks.write_csv(build_labels(spark, root), out, ["filename", *spec.LABEL_FLAGS])
 
 
 def holdout_split(spark: SparkSession, root: str, val_ratio: float = 0.2, seed: int = 42) -> DataFrame:

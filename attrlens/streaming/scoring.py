@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from attrlens.operators import images as image_ops
 from attrlens.operators import scoring
+from attrlens.sources import store
 
 SCORE_COLUMNS = ("lot", "filename", "path", "glasses", "beard", "mustache", "color", "hair")
 
@@ -24,6 +25,7 @@ def start(spark: SparkSession, folder: str, pattern: str, weights: dict[str, np.
           checkpoint: str, files_per_trigger: int = 1, batch_size: int = 64,
           available_now: bool = True) -> StreamingQuery:
     """Starts scoring the Parquet image-file tables in ``folder`` whose names match ``pattern``."""
+    folder, pattern = store.stream_source(spark, folder, pattern)
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     files = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
              .option("pathGlobFilter", pattern).parquet(folder)

@@ -4,12 +4,14 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from attrlens import spec
+from attrlens.operators import experiments, progress, scores
 from attrlens.operators import labels as label_ops
-from attrlens.operators import progress, scores
 from attrlens.plans import labels as label_plans
+from attrlens.plans import streams
 from attrlens.sources import sinks, store, tables
 from attrlens.streaming import jobs as job_stream
 from attrlens.streaming import labels as label_stream
@@ -97,7 +99,9 @@ def test_materialize_skips_committed_stage(spark, tmp_path):
 
 def test_sidecar_files_written_in_flag_order(spark, data_root, tmp_path):
     root = os.path.join(data_root, "sf0.01")
-    bodies = label_plans.write_label_sidecars(spark, root).limit(20)
+    with pytest.raises(ValueError):  # a lot and its subfolder share a name there
+        label_plans.write_label_sidecars(spark, root)
+    bodies = label_ops.sidecar_bodies(label_plans.build_labels(spark, root)).dropDuplicates(["rel_path"]).limit(20)
     out = sinks.write_files(bodies.select("rel_path", F.encode("body", "UTF-8").alias("payload")), str(tmp_path))
     written = out.collect()
     assert len(written) == 20
@@ -126,3 +130,30 @@ def test_annotation_parsing_edge_cases(spark):
     assert ("data/l/b.csv", 2) not in lines  # empty line skipped but counted
     assert lines[("data/l/b.csv", 3)]["key"] == "glasses"
     assert lines[("data/l/d.csv", 2)]["value"] == ""
+
+
+def test_labels_csv_has_a_header_and_every_row(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.01")
+    label_plans.run_labels_csv(spark, root, str(tmp_path / "labels"))
+    back = spark.read.option("header", True).csv(str(tmp_path / "labels"))
+    assert back.columns == ["filename", *spec.LABEL_FLAGS]
+    assert back.count() == label_plans.build_labels(spark, root).count()
+
+
+def test_streams_read_tables_of_several_part_files(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.01")
+    for name, files in (("annotation_files", 3), ("code_map_files", 1), ("job_events", 3)):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(files).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = lambda frame: sorted(map(tuple, frame.collect()), key=str)
+    got = streams.label_stream(spark, str(tmp_path))
+    assert rows(got) == rows(label_plans.build_labels(spark, root).select(*got.columns))
+    assert rows(streams.job_status_stream(spark, str(tmp_path))) == rows(streams.job_status_stream(spark, root))
+
+
+def test_equal_folds_go_to_the_first(spark):
+    values = [0.1, 0.2, 0.3, 0.7, 0.9]
+    history = spark.createDataFrame(
+        [(f"r{r}", f, m, 0, v) for r in range(40) for f in range(5) for m, v in zip(spec.ACCURACY_METRICS, values)],
+        "run_id string, fold int, metric string, step long, value double").repartition(16)
+    best = experiments.best_fold(experiments.fold_scores(history)).collect()
+    assert len(best) == 40 and {r["fold"] for r in best} == {0}

@@ -1,9 +1,11 @@
 """PNG decoding against an independent writer, plus malformed files."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from attrlens.functions import png
+from attrlens.operators import images
 from pngmaker import make_png, rgb_png
 
 RNG = np.random.default_rng(7)
@@ -77,3 +79,17 @@ def test_malformed_files_do_not_decode():
 def test_encode_round_trip():
     img = RNG.integers(0, 256, (5, 9, 3), dtype=np.uint8)
     assert (decode_rgb(png.encode(5, 9, img.tobytes())) == img).all()
+
+
+def test_very_wide_images_decode():
+    img = RNG.integers(0, 256, (2, 40_000, 3), dtype=np.uint8)
+    assert (decode_rgb(rgb_png(img, filters=(0, 4))) == img).all()
+
+
+def test_batches_are_cut_by_decoded_size():
+    files = [rgb_png(np.zeros((10, 10, 3), np.uint8))] * 7 + [None, b"junk"]
+    batch = pa.record_batch([pa.array(range(9)), pa.array(files, pa.binary())], names=["id", "content"])
+    parts = list(images.bounded([batch], limit=650))
+    assert [p.num_rows for p in parts] == [2, 2, 2, 3]
+    assert pa.Table.from_batches(parts).column("id").to_pylist() == list(range(9))
+    assert [p.num_rows for p in images.bounded([batch.slice(0, 0)])] == [0]

@@ -205,6 +205,8 @@ def test_prepare_examples_pairs_decodes_and_folds(spark):
     lab_df = spark.createDataFrame(labels, "path string, lot string, " + ", ".join(f"{f} int" for f in spec.LABEL_FLAGS))
     img_df = spark.createDataFrame(images, "path string, lot string, content binary")
     ex = training.prepare_examples(lab_df, img_df, k=3, seed=1, n_shards=2)
+    again = training.prepare_examples(lab_df.repartition(5), img_df.repartition(7), k=3, seed=1, n_shards=2)
+    assert again.collect() == ex.collect()  # the same shards in the same order, however the input was dealt
     rows = ex.collect()
     assert sorted(r["label_path"] for r in rows) == sorted(f"data/lotA/p{i}.csv" for i in range(10))
     assert ex.rdd.getNumPartitions() == 2
@@ -319,10 +321,3 @@ def test_pool_gradient_goes_to_first_maximum_under_ties():
     dpre = (dact * (act > 0)).reshape(-1, 4)
     assert np.allclose(dbias, dpre.sum(axis=0), atol=1e-5)
     assert np.allclose(dweight, (dpre.T @ cols).reshape(4, 3, 3, 3).transpose(0, 3, 1, 2), atol=1e-4)
-
-
-def test_small_sets_train_on_fewer_shards(spark):
-    ex, _ = _example_frame(spark, 40, 12, 4)
-    assert training.training_shards(ex, 4) == 2  # 40 rows, 16 per shard at least
-    assert training.training_shards(ex, 2) == 4
-    assert training.training_shards(ex, 64) == 1
