@@ -20,20 +20,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrlens.llm.common import id_crc32, stage, table
+from attrlens.llm.shingles import slices
 from attrlens.session import ship_package
 
 STATES = 8
 # Words with a symbol of their own, and the symbols that all others share.
 FREQUENT_WORDS, TAIL_SYMBOLS = 60_000, 256
 # Passes over all training texts, after as many warm-up passes over a few to leave the random start.
-PASSES, WARM_UP_PASSES, WARM_UP_TEXTS = 2, 15, 2_000
+PASSES, WARM_UP_PASSES, WARM_UP_TEXTS = 2, 15, 2_000  # about so many
 # The longest text, in tokens, that a warm-up takes.
 WARM_UP_TOKENS = 4_096
 # Training reads texts in windows of this many tokens.
 WINDOW = 256
 SMOOTHING = 0.1
 # Distinct words that a task counts before it hands them on.
-COUNTED_AT_ONCE = 1 << 19
+COUNTED_AT_ONCE = 1 << 18
 FOLDS, HELD_OUT_FOLD = 10, 0
 SEED = 97
 
@@ -150,13 +151,18 @@ def expected_counts(model: Model, windows: list[np.ndarray], first: np.ndarray)
 
 def log10_likelihood(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     """Exact log10 probability of each whole text's symbols, by the scaled forward recursion."""
-    steps, alive, order = _by_step(texts)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    joined = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int32)
+    next_ = (np.cumsum(sizes) - sizes)[order]
     total, at = np.zeros(len(texts)), np.tile(model.start, (len(texts), 1))
-    for t, n in enumerate(alive):
-        at = (at[:n] if t == 0 else at[:n] @ model.change) * model.emit[steps[t, :n]]
+    for t, n in enumerate(np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")):
+        next_ = next_[:n]
+        at = (at[:n] if t == 0 else at[:n] @ model.change) * model.emit[joined[next_]]
         scale = at.sum(1)
         total[:n] += np.log10(scale)
         at = at / scale[:, None]
+        next_ = next_ + 1
     out = np.empty(len(texts))
     out[order] = total
     return out
@@ -205,8 +211,8 @@ def train(texts: DataFrame, shares: np.ndarray, states: int = STATES, passes: in
     Baum-Welch counts of every text, in windows of WINDOW tokens.
     """
     model = Model.random(shares, states, seed)
-    short = texts.where(F.octet_length("symbols") <= 2 * WARM_UP_TOKENS)
-    sample = short.orderBy(F.xxhash64("row"), "row").limit(WARM_UP_TEXTS).select("symbols").collect()
+    drawn = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < int(WARM_UP_TEXTS / max(texts.count(), 1) * (1 << 30))
+    sample = texts.where(drawn & (F.octet_length("symbols") <= 2 * WARM_UP_TOKENS)).select("symbols").collect()
     windows, first = _windows([np.frombuffer(r[0], np.uint16) for r in sample])
     for _ in range(WARM_UP_PASSES if windows else 0):
         model = Model.from_counts(expected_counts(model, windows, first), shares, states)
@@ -255,7 +261,8 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, frequent_words = shared.value, len(shared.value)
-        for batch in batches:
+        # In short runs, since words take many times the memory of their text.
+        for batch in (b.slice(first, len(some)) for b in batches for first, some in slices(b.column("text"))):
             symbols, base_sum, tail_sum, n_known, rare = [], [], [], [], []
             for text in batch.column("text"):
                 tokens = _tokens(text)
