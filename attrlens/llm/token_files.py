@@ -42,8 +42,9 @@ class _Places(dict):
 class WordEncoder:
     """Ids of many texts at once.
 
-    The tokenizer never joins characters across blanks, so a text's ids are
-    those of its words, and each distinct word is encoded once.
+    If the tokenizer drops blanks and never joins characters across them, a
+    text's ids are those of its words, and each distinct word is encoded once.
+    Other tokenizers get whole texts.
     """
 
     # Stands between words that are encoded together; as a word it is one id, which no other word has.
@@ -55,8 +56,9 @@ class WordEncoder:
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        border = self.tokenizer.encode(self.BORDER, add_special_tokens=False).ids
-        self.border = border[0] if len(border) == 1 else None
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.by_words = ids("a1 b\n c") == ids("a1") + ids("b") + ids("c")
+        self.border = ids(self.BORDER)[0] if self.by_words and len(ids(self.BORDER)) == 1 else None
         self.forget()
 
     def forget(self) -> None:
@@ -82,12 +84,13 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text's followed by ``end_id``, and where each text begins (and the end)."""
-        if len(self.places) > REMEMBERED:
+        if len(self.places) > REMEMBERED or not self.by_words:
             self.forget()
         if not self.places:
             self.places[b""] = 0  # stands for a text's end
             self.ids, self.starts, self.sizes = np.array([end_id], np.int32), np.zeros(1, np.int64), np.ones(1, np.int32)
-        words = [(t.as_buffer().to_pybytes().split() if t.is_valid else []) + [b""] for t in texts]
+        raw = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in texts]
+        words = [(t.split() if self.by_words else [t] * (t != b"")) + [b""] for t in raw]
         n_words = np.fromiter(map(len, words), np.int64, len(words))
         at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int32, n_words.sum())
         if len(self.places) > len(self.sizes):

@@ -85,11 +85,12 @@ def test_codes_round_trip(counts):
     assert byte_starts[-1] == len(payload)
 
 
-def test_token_files_hold_the_tokenizers_ids(spark, odd_docs, no_docs, tmp_path, monkeypatch):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_files_hold_the_tokenizers_ids(spark, odd_docs, no_docs, tmp_path, monkeypatch, name):
     from tokenizers import Tokenizer
 
     monkeypatch.setattr(token_files, "FILE_BYTES", 20_000)
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         definition = file.read()
     token_files.write_token_files(odd_docs, str(tmp_path / "odd"), definition)
     got = sorted(token_files.read_token_files(spark, str(tmp_path / "odd")).collect(), key=lambda r: r["start"])
