@@ -15,13 +15,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attrlens import session
+
 # Rows one task should rank at most; the number of ranges follows from it.
 ROWS_PER_RANGE = 2_000_000
-# Sample rows drawn per range boundary, and the cap on boundaries.
+# Sample rows drawn per range boundary.
 SAMPLES_PER_RANGE = 20
-MAX_RANGES = 16_384
-# The per-(group, range) offset table is broadcast below this many rows.
-MAX_BROADCAST_OFFSETS = 1_000_000
 
 
 def _with_range_index(df: DataFrame, key_col: str, out_col: str, bounds: list) -> DataFrame:
@@ -56,14 +55,17 @@ def exact_rank(
 ) -> DataFrame:
     """Adds ``rank_col``: the exact 0-based position of each row within its group.
 
-    ``order_cols`` are ascending sort expressions; the first one also cuts
-    the ranges.  Rows that tie on every order column get distinct but
-    arbitrary ranks.  ``size_col``, if given, receives the group's row count.
+    ``order_cols`` are ascending sort expressions.  All of them cut the
+    ranges, so many rows of one name still spread.  Rows that tie on every
+    order column get distinct but arbitrary ranks.  ``size_col``, if given,
+    receives the group's row count.  The input is computed once and
+    checkpointed, since the counts, the sample and the ranks all read it.
     """
-    lead = order_cols[0]
-    keyed = df.withColumn("_k", F.struct(*[F.col(g) for g in group_cols], lead.alias("_lead")))
+    session.work_dir(df.sparkSession)
+    order = [c.alias(f"_o{i}") for i, c in enumerate(order_cols)]
+    keyed = df.withColumn("_k", F.struct(*[F.col(g) for g in group_cols], *order)).checkpoint()
     n = keyed.count()
-    n_ranges = min(MAX_RANGES, math.ceil(n / max(rows_per_range, 1)))
+    n_ranges = math.ceil(n / max(rows_per_range, 1))
     bounds: list = []
     if n_ranges > 1:
         fraction = min(1.0, SAMPLES_PER_RANGE * n_ranges / max(n, 1))
@@ -72,7 +74,7 @@ def exact_rank(
             step = len(sample) / n_ranges
             picks = [tuple(sample[min(len(sample) - 1, int(round(i * step)))]) for i in range(1, n_ranges)]
             bounds = list(dict.fromkeys(picks))  # already in Spark's sort order
-    ranged = _with_range_index(keyed, "_k", "_r", bounds).drop("_k")
+    ranged = _with_range_index(keyed, "_k", "_r", bounds)
 
     counts = ranged.groupBy(*group_cols, "_r").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*group_cols).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,14 +83,10 @@ def exact_rank(
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
         *([F.sum("_c").over(Window.partitionBy(*group_cols)).alias(size_col)] if size_col else []),
     )
-    # Without groups the table has one row per range; with groups it has at
-    # most (groups + ranges) rows, checked before broadcasting it.
-    if not group_cols or offsets.count() <= MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
     joined = ranged.join(offsets, [*group_cols, "_r"], "inner")
-    within = Window.partitionBy(*group_cols, "_r").orderBy(*order_cols)
+    within = Window.partitionBy(*group_cols, "_r").orderBy("_k")
     out = joined.withColumn(rank_col, F.col("_off") + F.row_number().over(within) - 1)
-    return out.drop("_r", "_off")
+    return out.drop("_r", "_off", "_k")
 
 
 def seeded_key(key: Column, seed: int) -> Column:

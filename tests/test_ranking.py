@@ -57,3 +57,13 @@ def test_natural_and_plain_name_order(spark):
     assert natural == ["1.png", "2.png", "10.png", "a", "A2.png", "a2b.png", "a02b.png", "a10.png", "b1.png"]
     plain = [r["n"] for r in df.where(F.col("n").rlike("^[0-9]")).orderBy(F.lower("n")).collect()]
     assert plain == ["1.png", "10.png", "2.png"]
+
+
+def test_rows_of_one_name_spread_over_ranges(spark):
+    df = spark.range(3_000).select(F.lit("lot").alias("g"), F.lit("same.png").alias("name"), F.col("id"))
+    out = ranking.exact_rank(df, ["g"], [F.col("name"), F.col("id")], rows_per_range=200)
+    assert out.where("rank != id").count() == 0 and out.count() == 3_000
+    key = F.struct("g", "name", "id")
+    bounds = [("lot", "same.png", i) for i in range(500, 3_000, 500)]
+    sizes = ranking._with_range_index(df.withColumn("k", key), "k", "r", bounds).groupBy("r").count().collect()
+    assert {r["count"] for r in sizes} == {500}
