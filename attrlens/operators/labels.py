@@ -7,16 +7,12 @@ membership tests compiled to ``InSet`` expressions.  No Python runs in it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrlens import spec
 from attrlens.functions import paths, text
 
-# The code map is folded into the plan as literal code sets when it is at most
-# this many rows; larger maps are joined instead.
-MAX_INLINE_CODES = 100_000
-
 
 def latest_deliveries(annotations: DataFrame) -> DataFrame:
     """One row per path: the delivery with the latest modified_at, ties by greatest body."""
@@ -91,41 +87,12 @@ def code_map_table(code_maps: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _code_sets(code_map: DataFrame) -> dict[tuple[str, str], list[int]] | None:
-    """Collects the code map as {(task, class): codes} when it is small enough."""
-    limited = code_map.select("task", "class", "code").limit(MAX_INLINE_CODES + 1).collect()
-    if len(limited) > MAX_INLINE_CODES:
-        return None
-    sets: dict[tuple[str, str], list[int]] = {}
-    for row in limited:
-        sets.setdefault((row["task"], row["class"]), []).append(int(row["code"]))
-    return sets
-
-
-def _flag_expr(code: Column, codes: list[int]) -> Column:
-    if not codes:
-        return F.lit(0)
-    return F.coalesce(code.isin(sorted(set(codes))), F.lit(False)).cast("int")
-
-
 def encode_labels(coded: DataFrame, code_map: DataFrame) -> DataFrame:
-    """Adds the eleven 0/1 flags from the four code columns.
+    """Adds the eleven 0/1 flags from the four code columns, by a join on (key, code).
 
     A flag is 1 iff the task's code is listed in that flag's column; missing
     keys, invalid values and unlisted codes give 0.
     """
-    sets = _code_sets(code_map)
-    if sets is None:
-        return _encode_labels_by_join(coded, code_map)
-    flags = []
-    for t in spec.TASKS:
-        for map_class, flag in t.flags:
-            flags.append(_flag_expr(F.col(code_col(t.source_key)), sets.get((t.map_task, map_class), [])).alias(flag))
-    return coded.select("*", *flags)
-
-
-def _encode_labels_by_join(coded: DataFrame, code_map: DataFrame) -> DataFrame:
-    """Flag encoding for code maps too large to inline: a shuffle join on (key, code)."""
     flag_of = {}
     for t in spec.TASKS:
         for map_class, flag in t.flags:
