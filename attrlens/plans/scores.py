@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrlens.operators import scores as ops
-from attrlens.sources import tables
+from attrlens.sources import sinks, tables
 
 
 def latest_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +58,12 @@ def score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.score_quantiles(latest_scores(spark, root))
 
 
+def run_scores_csv(spark: SparkSession, root: str, out: str) -> None:
+    """Writes the prediction flags, the final vector and the export as CSV with headers, each in a folder of ``out``."""
+    for name, build in (("flags", scores_to_onehot), ("final", final_vector), ("selection", export_selection)):
+        sinks.write_csv(build(spark, root), f"{out.rstrip('/')}/{name}")
+
+
 # ----------------------------------------------------------------- oracle SQL
 
 LATEST_SQL = r"""

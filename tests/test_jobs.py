@@ -11,6 +11,7 @@ from attrlens import spec
 from attrlens.operators import experiments, progress, scores
 from attrlens.operators import labels as label_ops
 from attrlens.plans import labels as label_plans
+from attrlens.plans import scores as score_plans
 from attrlens.plans import streams
 from attrlens.sources import sinks, store, tables
 from attrlens.streaming import jobs as job_stream
@@ -157,3 +158,12 @@ def test_equal_folds_go_to_the_first(spark):
         "run_id string, fold int, metric string, step long, value double").repartition(16)
     best = experiments.best_fold(experiments.fold_scores(history)).collect()
     assert len(best) == 40 and {r["fold"] for r in best} == {0}
+
+
+def test_scores_csv_reads_back_whole(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.01")
+    score_plans.run_scores_csv(spark, root, str(tmp_path))
+    for name, build in (("flags", score_plans.scores_to_onehot), ("final", score_plans.final_vector), ("selection", score_plans.export_selection)):
+        want = build(spark, root)
+        back = spark.read.option("header", True).csv(str(tmp_path / name))
+        assert back.columns == want.columns and back.count() == want.count() > 0
