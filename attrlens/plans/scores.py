@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrlens.operators import results
 from attrlens.operators import scores as ops
 from attrlens.sources import sinks, tables
 
@@ -64,6 +65,17 @@ def run_scores_csv(spark: SparkSession, root: str, out: str) -> None:
         sinks.write_csv(build(spark, root), f"{out.rstrip('/')}/{name}")
 
 
+def import_results(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every complete prediction CSV file."""
+    return results.import_results(tables.result_files(spark, root))
+
+
+def run_import_results(spark: SparkSession, root: str, out: str) -> None:
+    """Stores the imported rows in ``out``/results, and the files set aside with what they lack in ``out``/incomplete."""
+    import_results(spark, root).write.mode("overwrite").parquet(f"{out.rstrip('/')}/results")
+    sinks.write_json(results.incomplete_results(tables.result_files(spark, root)), f"{out.rstrip('/')}/incomplete")
+
+
 # ----------------------------------------------------------------- oracle SQL
 
 LATEST_SQL = r"""

@@ -2,7 +2,8 @@
 
 Each raw input is one Parquet table named after its content (image_files,
 annotation_files, code_map_files, sidecar_files, score_results, job_events,
-model_weights, tracking_runs, tracking_metrics).  Readers only name the
+model_weights, tracking_runs, tracking_metrics, portrait_files,
+portrait_annotations, result_files).  Readers only name the
 columns they need so that Parquet column pruning and filter pushdown apply;
 in particular ``image_files.content`` is read only by the pixel jobs.
 """
@@ -21,6 +22,9 @@ TABLES = (
     "model_weights",
     "tracking_runs",
     "tracking_metrics",
+    "portrait_files",
+    "portrait_annotations",
+    "result_files",
 )
 
 
@@ -34,13 +38,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def image_files(spark: SparkSession, root: str, with_content: bool = False) -> DataFrame:
+def image_files(spark: SparkSession, root: str, with_content: bool = False, name: str = "image_files") -> DataFrame:
     cols = ["path", "lot", "modified_at", "length"] + (["content"] if with_content else [])
-    return read_table(spark, root, "image_files").select(*cols)
+    return read_table(spark, root, name).select(*cols)
 
 
-def annotation_files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "annotation_files").select("path", "lot", "modified_at", "body")
+def annotation_files(spark: SparkSession, root: str, name: str = "annotation_files") -> DataFrame:
+    return read_table(spark, root, name).select("path", "lot", "modified_at", "body")
 
 
 def code_map_files(spark: SparkSession, root: str) -> DataFrame:
@@ -75,3 +79,7 @@ def tracking_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def tracking_metrics(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tracking_metrics").select("run_id", "key", "step", "value", "logged_at")
+
+
+def result_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "result_files").select("path", "written_at", "body")
