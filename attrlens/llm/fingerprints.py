@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from attrlens.llm.common import let, table, without, words
+from attrlens.llm.common import let, without, words
 
 SHINGLE_WORDS = 5
 # Bins of the one permutation, a power of two; each keeps the low 4 bits of its least hash, one hex digit.
@@ -15,9 +13,6 @@ LOG_BINS = 7
 BINS = 1 << LOG_BINS
 # Chance that two unrelated bins hold the same digit.
 CHANCE = 1 / 16
-# Rows that one task orders, and the most ranges that the id order is cut into.
-ROWS_PER_RANGE = 4_000
-MAX_RANGES = 512
 
 
 def _shingle_hashes(text: Column) -> Column:
@@ -80,69 +75,6 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(F.greatest((same - CHANCE) / (1 - CHANCE), F.lit(0.0)))
 
 
-def _with_next(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, Window]:
-    """Cuts the key order into ranges, each with a copy of the next range's first row.
-
-    Returns the rows and the window in which ``lead`` finds every row's
-    successor; the last row's is the first row of all.  Copies have ``_own``
-    false.  Texts are shuffled once, and no task orders more than a range.
-    """
-    n = docs.count()
-    ranges = min(MAX_RANGES, max(1, math.ceil(n / ROWS_PER_RANGE)))
-    bounds = docs.agg(F.percentile_approx(key, [i / ranges for i in range(1, ranges)] or [0.5], 20 * ranges)).first()[0] or []
-    bounds = sorted(set(bounds)) if ranges > 1 else []
-    cut = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<bigint>"), lambda b: b <= F.col(key))) if bounds else F.lit(0)
-    ranged = docs.withColumn("_range", F.coalesce(cut, F.lit(0)))
-    # One row per range.  A struct orders null keys first, as the window does.
-    firsts = sorted((r[0], r[1][0]) for r in ranged.groupBy("_range").agg(F.min(F.struct(key))).collect())
-    own = F.struct(F.col("_range").alias("range"), F.lit(0).alias("after"), F.lit(True).alias("own"))
-    places = F.array(own)
-    for i, (at, first) in enumerate(firsts):
-        copy = F.struct(F.lit(firsts[i - 1][0]).alias("range"), F.lit(int(i == 0)).alias("after"), F.lit(False).alias("own"))
-        firsts[i] = (at, first, copy)
-    if firsts:
-        index = F.array(*(F.lit(at) for at, _, _ in firsts))
-        spot = F.array_position(index, F.col("_range")).cast("int") - 1
-        is_first = F.get(F.array(*(F.lit(first).cast("bigint") for _, first, _ in firsts)), spot).eqNullSafe(F.col(key))
-        places = F.when(is_first, F.array(own, F.get(F.array(*(c for _, _, c in firsts)), spot))).otherwise(places)
-    placed = ranged.withColumn("_place", F.explode(places)).withColumns(
-        {"_range": F.col("_place.range"), "_after": F.col("_place.after"), "_own": F.col("_place.own")}).drop("_place")
-    return placed, Window.partitionBy("_range").orderBy("_after", key, (~F.col("_own")).cast("int"), text)
-
-
-def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fingerprints of every text and of an edited one, and their likeness.
-
-    The edit replaces the last half of a text's characters by the first as
-    many of the next row's text, in ascending order of the integer ``key``;
-    the last row takes from the first.  Adds n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited (to the edited text) and
-    near_next (to the next row's text), replacing columns of these names.
-
-    A null text counts as empty.  Null keys come first.  Rows that share a key
-    follow one another by text.
-    """
-    docs = without(docs, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-    body = F.coalesce(F.col(text), F.lit(""))
-    placed, order = _with_next(docs.withColumn("_text", body), key, "_text")
-    half = F.floor(F.length("_text") / 2).cast("int")
-    printed = placed.withColumns({
-        "n_chars": F.length("_text").cast("long"),
-        "_next": F.lead("_text").over(order),
-        "fingerprint": fingerprint(F.col("_text")),
-    }).withColumns({
-        "_next_fingerprint": F.lead("fingerprint").over(order),
-        "_edited": F.concat(F.substr("_text", F.lit(1), F.length("_text") - half), F.substr("_next", F.lit(1), half)),
-    }).where("_own")
-    return printed.withColumns({
-        "edited_sha256": F.sha2("_edited", 256),
-        "edited_fingerprint": fingerprint(F.col("_edited")),
-    }).withColumns({
-        "near_edited": likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
-        "near_next": likeness(F.col("fingerprint"), F.col("_next_fingerprint")),
-    }).drop("_text", "_next", "_next_fingerprint", "_edited", "_range", "_after", "_own")
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents, compared with edited and neighbouring texts."""
-    return compare_with_edits(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+def with_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Adds ``fingerprint`` of the column ``text``, replacing a column of that name.  A null text counts as empty."""
+    return without(docs, "fingerprint").withColumn("fingerprint", fingerprint(F.coalesce(F.col(text), F.lit(""))))

@@ -75,22 +75,13 @@ def test_fingerprints_estimate_similarity(spark):
     assert max(map(abs, errors)) < 0.2 and sum(map(abs, errors)) / len(errors) < 0.06 and abs(sum(errors)) / len(errors) < 0.03
 
 
-def test_edits_take_the_next_text(spark, odd_docs, no_docs, monkeypatch):
-    monkeypatch.setattr(fingerprints, "ROWS_PER_RANGE", 10)
-    got = fingerprints.compare_with_edits(odd_docs.select("doc_id", "text", F.lit(1).alias("n_chars"))).collect()
-    rows = sorted(((r["doc_id"], r["text"] or "") for r in odd_docs.collect()), key=lambda r: (r[0] is not None, r))
-    import hashlib
-    want = Counter()
-    for (doc_id, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
-        half = len(text) // 2
-        want[doc_id, len(text), hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()] += 1
-    assert Counter((r["doc_id"], r["n_chars"], r["edited_sha256"]) for r in got) == want
+def test_equal_texts_have_equal_fingerprints(spark, odd_docs, no_docs):
     by_text = defaultdict(set)
-    for r in got:
+    for r in fingerprints.with_fingerprints(odd_docs.withColumn("Fingerprint", F.lit(1))).collect():
         by_text[r["text"] or ""].add(r["fingerprint"])
-        assert 0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1
+    assert by_text[""] == by_text[" \n\t "] == {""} and by_text["Word"] != {""}
     assert all(len(prints) == 1 for prints in by_text.values())
-    assert fingerprints.compare_with_edits(no_docs).count() == 0
+    assert fingerprints.with_fingerprints(no_docs).count() == 0
 
 
 def test_shortages_go_to_siblings_first(spark):
