@@ -26,12 +26,10 @@ from attrlens.session import ship_package
 STATES = 8
 # Words with a symbol of their own, and the symbols that all others share.
 FREQUENT_WORDS, TAIL_SYMBOLS = 60_000, 256
-# Passes over all training texts, after as many warm-up passes over a few to leave the random start.
-PASSES, WARM_UP_PASSES, WARM_UP_TEXTS = 2, 15, 2_000  # about so many
-# The longest text, in tokens, that a warm-up takes.
-WARM_UP_TOKENS = 4_096
 # Training reads texts in windows of this many tokens.
 WINDOW = 256
+# Passes over all training texts, after as many warm-up passes over a few windows to leave the random start.
+PASSES, WARM_UP_PASSES, WARM_UP_WINDOWS = 2, 15, 8_000  # about so many
 SMOOTHING = 0.1
 # Distinct words that a task counts before it hands them on.
 COUNTED_AT_ONCE = 1 << 18
@@ -207,16 +205,23 @@ def _pass_over(texts: DataFrame, model: Model) -> np.ndarray:
 def train(texts: DataFrame, shares: np.ndarray, states: int = STATES, passes: int = PASSES, seed: int = SEED) -> Model:
     """Fits the model to the symbols of ``texts``; ``shares`` has every symbol's share of all tokens.
 
-    A bounded sample only leaves the random start.  Then each pass takes
-    Baum-Welch counts of every text, in windows of WINDOW tokens.
+    A bounded sample of windows, from texts of any length, only leaves the
+    random start.  Then each pass takes Baum-Welch counts of every text, in
+    windows of WINDOW tokens.
     """
     model = Model.random(shares, states, seed)
-    drawn = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < int(WARM_UP_TEXTS / max(texts.count(), 1) * (1 << 30))
-    sample = texts.where(drawn & (F.octet_length("symbols") <= 2 * WARM_UP_TOKENS)).select("symbols").collect()
-    windows, first = _windows([np.frombuffer(r[0], np.uint16) for r in sample])
+    in_text = F.ceil(F.octet_length("symbols") / (2 * WINDOW)).cast("int")
+    n_windows = texts.agg(F.sum(in_text)).first()[0]
+    if not n_windows:
+        return model
+    drawn = F.filter(F.sequence(F.lit(0), in_text - 1), lambda i: F.pmod(F.xxhash64("row", i), F.lit(1 << 30)) < int(
+        WARM_UP_WINDOWS / n_windows * (1 << 30)))
+    cut = F.transform(drawn, lambda i: F.struct((i == 0).alias("first"), F.substring("symbols", i * (2 * WINDOW) + 1, F.lit(2 * WINDOW)).alias("symbols")))
+    sample = texts.select(F.inline(cut)).collect()
+    windows, first = [np.frombuffer(r["symbols"], np.uint16) for r in sample], np.array([r["first"] for r in sample], bool)
     for _ in range(WARM_UP_PASSES if windows else 0):
         model = Model.from_counts(expected_counts(model, windows, first), shares, states)
-    for _ in range(passes if windows else 0):
+    for _ in range(passes):
         model = Model.from_counts(_pass_over(texts, model), shares, states)
     return model
 

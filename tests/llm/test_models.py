@@ -59,6 +59,15 @@ def test_baum_welch_raises_the_likelihood():
     assert before > 50 * 40 * math.log10(0.25) * 0.7
 
 
+def test_long_texts_train_the_model(spark):
+    draw = np.random.default_rng(4)
+    texts = [np.repeat(draw.permutation(np.arange(200) % 2), 30) * 2 + draw.integers(0, 2, 6_000) for _ in range(8)]
+    shares = np.full(4, 0.25)
+    rows = spark.createDataFrame([(i, bytearray(t.astype(np.uint16).tobytes())) for i, t in enumerate(texts)], "row long, symbols binary")
+    likelihood = lambda model: hidden_markov.log10_likelihood(model, texts).sum()
+    assert likelihood(hidden_markov.train(rows, shares, 2)) > 0.7 * likelihood(hidden_markov.Model.random(shares, 2, hidden_markov.SEED))
+
+
 def test_texts_get_both_scores(spark, odd_docs, no_docs):
     got = hidden_markov.score_texts(odd_docs, F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False)), states=3, passes=1).collect()
     tokens = lambda text: [*(text or "").encode().lower().split(), None]
