@@ -20,8 +20,10 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = BANDS * BAND_ROWS
 # One bit of each of so many registers sketches a text.  Of two texts that are 0.8 alike a tenth of
-# the bits differ, give or take 9.6; three times that more are still compared.
-SKETCH_BITS, MAX_DIFFERING = 1024, 131
+# the bits differ, give or take 9.6; five times that more are still compared.
+SKETCH_BITS, MAX_DIFFERING = 1024, 150
+# Texts of up to so many distinct shingles keep them beside the sketch, and are told apart by them.
+SHORT_TEXT = 64
 _ELEMENT_BITS = 40
 
 
@@ -89,13 +91,20 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One bit of every register of each text's signature, with all shingles weighing the same."""
+    """One bit of every register of each text's signature, with all shingles weighing the same; and a short text's shingles.
+
+    The bit depends on the register too, so that registers with the same
+    shingle are independent.
+    """
+    register = np.arange(SKETCH_BITS, dtype=np.uint64) << np.uint64(_ELEMENT_BITS)
     for batch in batches:
         for first, texts in slices(batch.column("text")):
             text, element, count = _weighted_shingles(texts)
-            bits = mix64(signatures(text, element, np.ones(len(count)), len(texts), SKETCH_BITS)) & np.uint64(1)
+            bits = mix64(signatures(text, element, np.ones(len(count)), len(texts), SKETCH_BITS) | register) & np.uint64(1)
             packed = np.packbits(bits.astype(bool), axis=1).view(np.int64)
-            yield pa.record_batch([batch.column("node").slice(first, len(texts)), _lists(packed)], names=["node", "sketch"])
+            own = np.split(element.view(np.int64), np.searchsorted(text, np.arange(1, len(texts))))
+            short = pa.array([e if len(e) <= SHORT_TEXT else None for e in own], pa.list_(pa.int64()))
+            yield pa.record_batch([batch.column("node").slice(first, len(texts)), _lists(packed), short], names=["node", "sketch", "shingles"])
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -115,6 +124,15 @@ def _differing(a: Column, b: Column) -> Column:
     return reduce(Column.__add__, (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64)))
 
 
+def _maybe_alike(a: str, b: str, min_similarity: float) -> Column:
+    """Whether two texts can be alike: by the shingles of short ones, else by their sketches.  Takes prefixes of column names."""
+    one, other = F.col(f"{a}shingles"), F.col(f"{b}shingles")
+    both = F.size(F.array_intersect(one, other))
+    exact = both + 1e-9 >= min_similarity * (F.size(one) + F.size(other) - both)
+    return F.when(one.isNotNull() & other.isNotNull(), exact).otherwise(
+        _differing(F.col(f"{a}sketch"), F.col(f"{b}sketch")) <= MAX_DIFFERING)
+
+
 def _placed(led: DataFrame, links: DataFrame) -> DataFrame:
     """Members of buckets with their ``component`` and ``main``, that of the bucket's leader."""
     named = components(links)
@@ -134,7 +152,8 @@ def near_duplicate_links(docs: DataFrame, node: str = "node", text: str = "text"
     as it has members.  Then each text outside its leader's component, a stray,
     is compared with a random member of that component in every bucket.  What
     is still astray is compared with all members of its buckets that other
-    components hold, if their sketches are near enough.
+    components hold, if their sketches or, of short texts, their shingles are
+    near enough.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(node).alias("node"), F.col(text).alias("text"))
@@ -157,12 +176,12 @@ def near_duplicate_links(docs: DataFrame, node: str = "node", text: str = "text"
 
     placed = stage(_placed(led, near), "placed")
     open_ = placed.join(placed.where("component != main").select("band").distinct(), "band")
-    sketches = wanted.join(open_.select("node").distinct(), "node", "left_semi").mapInArrow(_sketch, "node long, sketch array<long>")
+    sketches = wanted.join(open_.select("node").distinct(), "node", "left_semi").mapInArrow(_sketch, "node long, sketch array<long>, shingles array<long>")
     sketched = stage(open_.join(sketches, "node"), "sketches")
     strays = sketched.where("component != main").select(
-        "band", *(F.col(c).alias(f"stray_{c}") for c in ("node", "component", "sketch")))
+        "band", *(F.col(c).alias(f"stray_{c}") for c in ("node", "component", "sketch", "shingles")))
     apart = sketched.join(strays, "band").where(
-        (F.col("component") != F.col("stray_component")) & (_differing(F.col("sketch"), F.col("stray_sketch")) <= MAX_DIFFERING))
+        (F.col("component") != F.col("stray_component")) & _maybe_alike("", "stray_", min_similarity))
     rest = apart.select(F.least("node", "stray_node").alias("a"), F.greatest("node", "stray_node").alias("b")).distinct()
     return near.union(_alike(rest, wanted, min_similarity))
 

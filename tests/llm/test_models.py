@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +156,16 @@ def test_near_duplicates_are_the_components_of_alike_texts(spark, odd_docs, no_d
     assert len(set(name.values())) == len({c for _, c in sets.values()})
     assert len({(name[t], c) for t, (_, c) in sets.items()}) == len(set(name.values()))
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
+
+
+def test_short_texts_that_are_alike_are_compared(spark):
+    words = [prose(3_000 + i, 24).split() for i in range(300)]
+    # Of 4 and 5 shingles, and of 16 and 20.
+    pairs = [(" ".join(w[: n + 3]), " ".join(w[: n + 4])) for w, n in zip(words, [5] * 200)] + [(" ".join(w[:20]), " ".join(w)) for w in words[200:]]
+    a, b = ([r for batch in near_duplicates._sketch(iter([pa.record_batch([pa.array(range(len(side))), pa.array(side)], names=["node", "text"])]))
+             for r in batch.to_pylist()] for side in zip(*pairs))
+    differing = [sum((x ^ y).bit_count() if x ^ y >= 0 else ((x ^ y) + (1 << 64)).bit_count() for x, y in zip(p["sketch"], q["sketch"])) for p, q in zip(a, b)]
+    assert max(differing) <= near_duplicates.MAX_DIFFERING
+    rows = [(p["sketch"], p["shingles"], q["sketch"], q["shingles"]) for p, q in zip(a, b)]
+    frame = spark.createDataFrame(rows, "a_sketch array<long>, a_shingles array<long>, b_sketch array<long>, b_shingles array<long>")
+    assert frame.where(near_duplicates._maybe_alike("a_", "b_", 0.8)).count() == len(rows)
