@@ -1,4 +1,4 @@
-"""Near-duplicate texts by ProbMinHash signatures of weighted shingles, banding and verification."""
+"""Near-duplicate texts by ProbMinHash signatures of even and weighted shingles, banding and verification."""
 
 from __future__ import annotations
 
@@ -79,15 +79,23 @@ def _lists(rows: np.ndarray) -> pa.Array:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band keys of each text.  A shingle weighs more the more often it occurs, by the logarithm."""
+    """Band keys of each text, with all shingles weighing the same, then with more weight, by the logarithm, for repeated ones.
+
+    The first match how texts are compared.  Texts that repeat nothing have
+    the same keys twice.
+    """
     for batch in batches:
         for first, texts in slices(batch.column("text")):
             text, element, count = _weighted_shingles(texts)
-            signed = signatures(text, element, 1 + np.log(count), len(texts))
-            keys = np.full((len(texts), BANDS), np.arange(BANDS), np.uint64)
+            even = signatures(text, element, np.ones(len(count)), len(texts))
+            weighted, repeats = even.copy(), np.bincount(text, count > 1, len(texts)) > 0
+            some = repeats[text]
+            weighted[repeats] = signatures((np.cumsum(repeats) - 1)[text[some]], element[some], 1 + np.log(count[some]), repeats.sum())
+            signed = np.stack([even, weighted], 1)
+            keys = np.full((len(texts), 2, BANDS), np.arange(BANDS), np.uint64)
             for i in range(BAND_ROWS):
-                keys = mix64(keys * np.uint64(0x9E3779B97F4A7C15) + signed[:, i::BAND_ROWS])
-            yield pa.record_batch([batch.column("node").slice(first, len(texts)), _lists(keys)], names=["node", "bands"])
+                keys = mix64(keys * np.uint64(0x9E3779B97F4A7C15) + signed[:, :, i::BAND_ROWS])
+            yield pa.record_batch([batch.column("node").slice(first, len(texts)), _lists(keys.reshape(-1, 2 * BANDS))], names=["node", "bands"])
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +166,7 @@ def near_duplicate_links(docs: DataFrame, node: str = "node", text: str = "text"
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(node).alias("node"), F.col(text).alias("text"))
     signed = stage(texts.mapInArrow(_sign, "node long, bands array<long>"), "signatures")
-    banded = signed.dropDuplicates(["node"]).select("node", F.explode("bands").alias("band"))
+    banded = signed.dropDuplicates(["node"]).select("node", F.explode(F.array_distinct("bands")).alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stage(banded.join(shared, "band"), "buckets")
 

@@ -169,3 +169,16 @@ def test_short_texts_that_are_alike_are_compared(spark):
     rows = [(p["sketch"], p["shingles"], q["sketch"], q["shingles"]) for p, q in zip(a, b)]
     frame = spark.createDataFrame(rows, "a_sketch array<long>, a_shingles array<long>, b_sketch array<long>, b_shingles array<long>")
     assert frame.where(near_duplicates._maybe_alike("a_", "b_", 0.8)).count() == len(rows)
+
+
+def test_repetition_does_not_keep_alike_texts_apart():
+    def bands(texts):
+        batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], names=["node", "text"])
+        return [set(r["bands"]) for signed in near_duplicates._sign(iter([batch])) for r in signed.to_pylist()]
+
+    once = [prose(4_000 + i, 100) for i in range(60)]
+    # The same words, with their first fifth 500 times more.
+    often = [" ".join([*t.split()[:20] * 500, t]) for t in once]
+    assert near_duplicates.similarities(pa.array(once), pa.array(often)).min() > 0.8
+    assert all(a & b for a, b in zip(bands(once), bands(often)))
+    assert all(len(b) == near_duplicates.BANDS for b in bands(once))
