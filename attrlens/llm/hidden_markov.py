@@ -2,9 +2,10 @@
 
 A vocabulary grows with the corpus, so no task holds it.  Frequent words are
 symbols of their own; every other word belongs to one of a few tail symbols by
-its ending, and its share of that symbol comes from a join with the corpus
-counts.  States emit symbols, hence the model that is sent to tasks has a fixed
-size, and the probability of a text is still that of its very words.
+its ending.  States emit symbols while the model is fitted, hence what is sent
+to tasks has a fixed size.  At last every tail word gets its own share of its
+symbol in each state, from a table of expected counts that is joined with the
+texts.  So the probability of a text is that of its very words.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,11 +112,18 @@ def _by_step(texts: list[np.ndarray]) -> tuple[np.ndarray, list[int], np.ndarray
 
 
 def expected_counts(model: Model, windows: list[np.ndarray], first: np.ndarray) -> np.ndarray:
-    """Expected moves between states, starts, window starts and emissions, by scaled forward-backward.
+    """Expected moves between states, starts, window starts and emissions.
 
     ``first`` tells which windows begin a text.  Rows of the result: one per
     state left, one for starts, one for windows inside texts, one per symbol.
     """
+    moves, shares = forward_backward(model, windows, first)
+    symbols = np.concatenate([*windows, np.zeros(0, np.uint16)]).astype(np.int64)
+    return np.concatenate([moves, np.stack([np.bincount(symbols, s, len(model.emit)) for s in shares.T], 1)])
+
+
+def forward_backward(model: Model, windows: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expected moves, starts and window starts, and the chance of each state at every token, by scaled forward-backward."""
     states = len(model.start)
     steps, alive, order = _by_step(windows)
     emit, change = model.emit.astype(np.float32), model.change.astype(np.float32)
@@ -126,7 +135,7 @@ def expected_counts(model: Model, windows: list[np.ndarray], first: np.ndarray)
         scale[t, :n] = at.sum(1)
         at = at / scale[t, :n, None]
         forward[t, :n] = at
-    counts = np.zeros((states + 2 + len(emit), states))
+    counts = np.zeros((states + 2, states))
     ahead = np.ones((steps.shape[1], states), np.float32)
     for t in range(len(alive) - 1, -1, -1):
         n = alive[t]
@@ -140,15 +149,16 @@ def expected_counts(model: Model, windows: list[np.ndarray], first: np.ndarray)
             counts[states] = here[begins].sum(0)
             counts[states + 1] = here[~begins].sum(0)
         forward[t, :n] = here
-    seen = np.arange(steps.shape[1]) < np.array(alive)[:, None]
-    symbols, weights = steps[seen], forward[seen]
-    for k in range(states):
-        counts[states + 2 :, k] = np.bincount(symbols, weights[:, k], len(emit))
-    return counts
+    sizes = np.array([len(w) for w in windows], np.int64)
+    column = np.repeat(np.argsort(order), sizes)
+    return counts, forward[np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes), column]
 
 
-def log10_likelihood(model: Model, texts: list[np.ndarray]) -> np.ndarray:
-    """Exact log10 probability of each whole text's symbols, by the scaled forward recursion."""
+def log10_likelihood(model: Model, texts: list[np.ndarray], factors: np.ndarray | None = None, factor: np.ndarray | None = None) -> np.ndarray:
+    """Exact log10 probability of each whole text's symbols, by the scaled forward recursion.
+
+    Row ``factor[i]`` of ``factors`` multiplies what each state emits at token i of all texts.
+    """
     sizes = np.array([len(t) for t in texts], np.int64)
     order = np.argsort(-sizes, kind="stable")
     joined = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int32)
@@ -157,6 +167,8 @@ def log10_likelihood(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     for t, n in enumerate(np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")):
         next_ = next_[:n]
         at = (at[:n] if t == 0 else at[:n] @ model.change) * model.emit[joined[next_]]
+        if factors is not None:
+            at = at * factors[factor[next_]]
         scale = at.sum(1)
         total[:n] += np.log10(scale)
         at = at / scale[:, None]
@@ -202,6 +214,39 @@ def _pass_over(texts: DataFrame, model: Model) -> np.ndarray:
     return total
 
 
+def _tail_counts(texts: DataFrame, model: Model, end: int) -> DataFrame:
+    """Expected count of every tail word in each state, over all texts: (word, states), by the word's hash."""
+    states = len(model.start)
+    sent = texts.sparkSession.sparkContext.broadcast(model)
+    names = [f"s{k}" for k in range(states)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 1024) for b in batches for i in range(0, len(b), 1024)):
+            windows, first = _windows(_symbols(batch.column("symbols")))
+            shares = []
+            for j in range(0, len(windows), 2048):
+                some = windows[j : j + 2048]
+                shares.append(forward_backward(sent.value, some, first[j : j + 2048])[1][_is_tail(np.concatenate(some), end)])
+            words, place = np.unique(batch.column("words").flatten().to_numpy(), return_inverse=True)
+            place = place[_places(batch.column("slots"), pc.list_value_length(batch.column("words")).to_numpy())]
+            sums = [np.bincount(place, s, len(words)).astype(np.float32) for s in np.concatenate(shares).T]
+            yield pa.record_batch([pa.array(words, pa.int64()), *map(pa.array, sums)], names=["word", *names])
+
+    hashed = texts.select("symbols", "slots", F.transform(F.map_keys("rare"), lambda w: F.xxhash64(w)).alias("words"))
+    partial = hashed.mapInArrow(count, ", ".join(["word long", *(f"{c} float" for c in names)]))
+    return partial.groupBy("word").agg(F.array(*(F.sum(c).cast("float") for c in names)).alias("states"))
+
+
+def _is_tail(symbols: np.ndarray, end: int) -> np.ndarray:
+    return (symbols >= end - TAIL_SYMBOLS) & (symbols < end)
+
+
+def _places(slots: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """Where each tail token's word is in the joined lists of the texts' distinct tail words."""
+    each = [np.frombuffer(s.as_buffer(), np.int32) for s in slots]
+    return np.concatenate([*each, np.zeros(0, np.int32)]) + np.repeat(np.cumsum(sizes) - sizes, [len(s) for s in each])
+
+
 def train(texts: DataFrame, shares: np.ndarray, states: int = STATES, passes: int = PASSES, seed: int = SEED) -> Model:
     """Fits the model to the symbols of ``texts``; ``shares`` has every symbol's share of all tokens.
 
@@ -268,7 +313,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         known, frequent_words = shared.value, len(shared.value)
         # In short runs, since words take many times the memory of their text.
         for batch in (b.slice(first, len(some)) for b in batches for first, some in slices(b.column("text"))):
-            symbols, base_sum, tail_sum, n_known, rare = [], [], [], [], []
+            symbols, base_sum, tail_sum, n_known, rare, slots = [], [], [], [], [], []
             for text in batch.column("text"):
                 tokens = _tokens(text)
                 coded = [known.get(w, -1) for w in tokens]
@@ -281,34 +326,58 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
                 base_sum.append(base[own].sum())
                 tail_sum.append(tail_total[ends].sum())
                 n_known.append(len(own) - (n_texts == 0))
-                rare.append(list(Counter(tail).items()))
+                times = Counter(tail)
+                slot_of = {w: i for i, w in enumerate(times)}
+                rare.append(list(times.items()))
+                slots.append(np.array([slot_of[w] for w in tail], np.int32).tobytes())
             kept = [batch.column("key"), batch.column("held_out"), pa.array([len(s) // 2 for s in symbols], pa.int64())]
             yield pa.record_batch([*kept, pa.array(symbols, pa.binary()), pa.array(base_sum), pa.array(tail_sum), pa.array(n_known, pa.int64()),
-                                   pa.array(rare, pa.map_(pa.binary(), pa.int32()))],
-                                  names=["key", "held_out", "n_tokens", "symbols", "own_base", "tail_total", "own_known", "rare"])
+                                   pa.array(rare, pa.map_(pa.binary(), pa.int32())), pa.array(slots, pa.binary())],
+                                  names=["key", "held_out", "n_tokens", "symbols", "own_base", "tail_total", "own_known", "rare", "slots"])
 
     key_type = docs.schema[key].dataType.simpleString()
     coded = source.mapInArrow(encode, f"key {key_type}, held_out boolean, n_tokens long, symbols binary, own_base double, "
-                                      "tail_total double, own_known long, rare map<binary,int>")
+                                      "tail_total double, own_known long, rare map<binary,int>, slots binary")
     coded = stage(coded.withColumn("row", F.monotonically_increasing_id()), "coded-texts")
 
-    # Sums over each text's rare words.  None of these is frequent enough to crowd a task.
-    asked = coded.select("row", F.explode("rare").alias("word", "times")).select("row", F.xxhash64("word").alias("word"), "times")
-    rare = asked.join(counts.select(F.xxhash64("word").alias("word"), "n"), "word", "left").groupBy("row").agg(
+    training = coded.where(~F.col("held_out"))
+    model = train(training.select("row", "symbols"), shares, states, passes)
+    tail_words = stage(counts.select(F.xxhash64("word").alias("word"), "symbol", "n").join(_tail_counts(training, model, end), "word"), "tail-words")
+    # How many tokens of each tail symbol every state has, as a share.
+    held = np.zeros((TAIL_SYMBOLS, states))
+    for symbol, *sums in tail_words.groupBy("symbol").agg(*(F.sum(F.get("states", F.lit(k)).cast("double")) for k in range(states))).collect():
+        held[symbol] = sums
+    held = np.maximum(held / np.maximum(held.sum(1, keepdims=True), 1e-30), 1e-30)
+    sent = spark.sparkContext.broadcast((model, held))
+
+    # Each text's rare words.  None of these is frequent enough to crowd a task.
+    asked = coded.select("row", F.posexplode("rare").alias("slot", "word", "times")).withColumn("word", F.xxhash64("word"))
+    rare = asked.join(tail_words, "word", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_base"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"))
-
-    model = train(coded.where(~F.col("held_out")).select("row", "symbols"), shares, states, passes)
-    sent = spark.sparkContext.broadcast(model)
+        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
+        F.collect_list(F.when(F.col("n").isNotNull(), F.struct("slot", "symbol", "n", "states"))).alias("own"))
 
     @F.arrow_udf("double")
-    def likelihood(column: pa.Array) -> pa.Array:
-        return pa.array(log10_likelihood(sent.value, _symbols(column)))
+    def likelihood(column: pa.Array, slots: pa.Array, sizes: pa.Array, own: pa.Array) -> pa.Array:
+        """A tail word's factor is its share of the symbol in a state, over its share in all states."""
+        model, held = sent.value
+        texts, sizes = _symbols(column), sizes.to_numpy().astype(np.int64)
+        words = own.flatten()
+        slot, symbol, n = (words.field(c).to_numpy() for c in ("slot", "symbol", "n"))
+        counted = words.field("states").flatten().to_numpy().reshape(-1, states)
+        # The first row is for tokens that aren't tail words.
+        factors = np.ones((1 + sizes.sum(), states))
+        at = 1 + slot + np.repeat(np.cumsum(sizes) - sizes, pc.fill_null(pc.list_value_length(own), 0).to_numpy())
+        factors[at] = (counted / held[symbol] + SMOOTHING) / (n[:, None] + SMOOTHING)
+        joined = np.concatenate([*texts, np.zeros(0, np.uint16)])
+        factor = np.zeros(len(joined), np.int64)
+        factor[_is_tail(joined, end)] = 1 + _places(slots, sizes)
+        return pa.array(log10_likelihood(model, texts, factors, factor))
 
     rare_base = F.coalesce("rare_base", F.lit(0.0))
     each = float(np.log10(n_train + SMOOTHING * (n_distinct + 1)))
-    scored = coded.select("row", "key", "held_out", "n_tokens", "own_base", "own_known", "tail_total", likelihood("symbols").alias("path"))
-    return scored.join(rare, "row", "left").select(
+    scored = coded.join(rare, "row", "left").withColumn("path", likelihood("symbols", "slots", F.size("rare"), "own"))
+    return scored.select(
         F.col("key").alias(key), "held_out", "n_tokens", (F.col("own_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (F.col("own_base") + rare_base - F.col("n_tokens") * each).alias("base_score"),

@@ -69,6 +69,19 @@ def test_long_texts_train_the_model(spark):
     assert likelihood(hidden_markov.train(rows, shares, 2)) > 0.7 * likelihood(hidden_markov.Model.random(shares, 2, hidden_markov.SEED))
 
 
+def test_rare_words_have_states_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "FREQUENT_WORDS", 40)
+    draw = random.Random(5)
+    # Made-up texts of two subjects, each with frequent and rare words of its own.
+    text = lambda s: " ".join(f"{s}{draw.randrange(15)}" if draw.random() < 0.7 else f"{s}rare{draw.randrange(150)}" for _ in range(60))
+    rows = [(i, text("ab"[i % 2])) for i in range(600)]
+    mixed = [(1_000 + i, " ".join(w if "rare" not in w else "ba"[w[0] == "b"] + w[1:] for w in t.split())) for i, t in rows[:50]]
+    docs = spark.createDataFrame(rows + mixed, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in hidden_markov.score_texts(docs, (F.col("doc_id") >= 1_000) | (F.col("doc_id") < 50), states=2).collect()}
+    gap = [got[i]["score"] - got[1_000 + i]["score"] - got[i]["base_score"] + got[1_000 + i]["base_score"] for i in range(50)]
+    assert min(gap) > 1
+
+
 def test_texts_get_both_scores(spark, odd_docs, no_docs):
     got = hidden_markov.score_texts(odd_docs, F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False)), states=3, passes=1).collect()
     tokens = lambda text: [*(text or "").encode().lower().split(), None]
