@@ -19,19 +19,19 @@ from attrlens.operators.ranking import exact_rank
 FAN_OUT = 8
 # The tree above those of the groups.  A group's tree is named after it, behind an equals sign; that of rows without a group has no name.
 _TOP = "/"
-_LEAVES = "tree string, pos long, size long, key long, nth int, leaf string"
+_LEAVES = "tree string, pos long, size long, key long, nth int, leaf binary"
 
 # The leaves of a run climb in one row, since they have all siblings above their own run in common.
 CLIMB_SQL = """
-WITH RECURSIVE climb (tree, own, node, folded, above) AS (
-    SELECT tree, own, node, folded, '' FROM {runs}
+WITH RECURSIVE climb (run, node, folded, above) AS (
+    SELECT node, node, folded, X'' FROM {runs}
     UNION ALL
-    SELECT c.tree, c.own, n.parent,
-           transform(c.folded, digest -> sha2(concat(n.earlier, digest, n.later), 256)),
+    SELECT c.run, n.parent,
+           transform(c.folded, digest -> unhex(sha2(lower(hex(concat(n.earlier, digest, n.later))), 256))),
            concat(c.above, n.earlier, n.later)
     FROM climb c JOIN {nodes} n ON c.node = n.node
 )
-SELECT climb.tree, own, folded, above, root.digest AS root
+SELECT run, folded, above, root.digest AS root
 FROM (SELECT * FROM climb LIMIT ALL) climb JOIN {root} root ON climb.node = root.node
 """
 
@@ -39,7 +39,25 @@ FROM (SELECT * FROM climb LIMIT ALL) climb JOIN {root} root ON climb.node = root
 def row_digest(*values: Column) -> Column:
     """SHA-256 of some values, each with its length in bytes before it; a missing one is a dash."""
     texts = [v.cast("string") for v in values]
-    return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)), 256)
+    return F.unhex(F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)), 256))
+
+
+def _text(digest: Column) -> Column:
+    return F.lower(F.hex(digest))
+
+
+def _joined(digests: Column) -> Column:
+    return F.aggregate(digests, F.lit(b""), lambda a, b: F.concat(a, b))
+
+
+def _around(digests: Column, i: Column) -> tuple[Column, Column]:
+    """The digests before and after place ``i`` of a run, joined."""
+    return _joined(F.slice(digests, 1, i)), _joined(F.slice(digests, i + 2, FAN_OUT))
+
+
+def _fold(*digests: Column) -> Column:
+    """SHA-256 of digests, which are joined as text."""
+    return F.unhex(F.sha2(_text(F.concat(*digests)), 256))
 
 
 def _digests(docs: DataFrame, columns: list[str], key: str) -> DataFrame:
@@ -48,7 +66,7 @@ def _digests(docs: DataFrame, columns: list[str], key: str) -> DataFrame:
     Rows that share a key are numbered by their digests; rows without one are told by these.
     """
     leaf = docs.withColumn("leaf", row_digest(*(F.col(f"`{c}`") for c in columns)))
-    who = F.coalesce(F.col(key).cast("string"), F.col("leaf"))
+    who = F.coalesce(F.col(key).cast("string"), F.hex("leaf"))
     return leaf.withColumn("who", who).withColumn("nth", F.row_number().over(Window.partitionBy("who").orderBy("leaf")))
 
 
@@ -57,15 +75,14 @@ def _raise(level: DataFrame, height: int) -> DataFrame:
     below = F.array_sort(F.collect_list(F.struct("pos", "node", "digest"))).alias("below")
     runs = level.groupBy("tree", F.floor(F.col("pos") / FAN_OUT).alias("pos"), F.ceil(F.col("size") / FAN_OUT).alias("size")).agg(below)
     return runs.select("tree", "pos", "size", F.struct("tree", F.lit(height).alias("height"), "pos").alias("node"),
-                       F.sha2(F.array_join("below.digest", ""), 256).alias("digest"), "below")
+                       _fold(_joined(F.col("below.digest"))).alias("digest"), "below")
 
 
 def _links(raised: DataFrame) -> DataFrame:
     """A row for each node below: its parent and, joined, the digests of its earlier and its later siblings."""
-    digests = F.col("below.digest")
+    earlier, later = _around(F.col("below.digest"), F.col("i"))
     return raised.select(F.posexplode("below").alias("i", "child"), F.col("node").alias("parent"), "below").select(
-        "child.node", "parent", F.array_join(F.slice(digests, 1, F.col("i")), "").alias("earlier"),
-        F.array_join(F.slice(digests, F.col("i") + 2, FAN_OUT), "").alias("later"))
+        "child.node", "parent", earlier.alias("earlier"), later.alias("later"))
 
 
 def _grow(level: DataFrame, path: str, links_from: int) -> DataFrame:
@@ -125,29 +142,27 @@ def verify(docs: DataFrame, path: str, columns: list[str], key: str = "doc_id")
     neither is verified.  Of rows that share a key, a change may flag several.
     """
     spark = docs.sparkSession
-    stored = spark.read.schema(_LEAVES).parquet(f"{path}/leaves").withColumn("who", F.coalesce(F.col("key").cast("string"), F.col("leaf")))
+    stored = spark.read.schema(_LEAVES).parquet(f"{path}/leaves").withColumn("who", F.coalesce(F.col("key").cast("string"), F.hex("leaf")))
     now = _digests(docs, columns, key).select("who", "nth", F.col(key).cast("long").alias("new_key"), F.col("leaf").alias("now"))
     both = stage(stored.join(now, ["who", "nth"], "full_outer"), "manifest-rows")
 
-    own = F.array_sort(F.collect_list(F.struct("pos", "key", "leaf", "now")))
-    runs = both.where("leaf IS NOT NULL").groupBy("tree", "size", F.floor(F.col("pos") / FAN_OUT).alias("up")).agg(own.alias("own"))
-    siblings = lambda i: (F.array_join(F.slice("own.leaf", 1, i), ""), F.array_join(F.slice("own.leaf", i + 2, FAN_OUT), ""))
+    # The only leaf of a group is its top node.
+    node = F.struct("tree", F.when(F.col("size") == 1, 0).otherwise(1).alias("height"), F.floor(F.col("pos") / FAN_OUT).alias("pos"))
+    runs = stage(both.where("leaf IS NOT NULL").groupBy(node.alias("node")).agg(
+        F.array_sort(F.collect_list(F.struct("pos", "key", "leaf", "now"))).alias("own")), "manifest-runs")
 
     def folded(one: Column, i: Column) -> Column:
-        earlier, later = siblings(i)
-        return F.when(F.col("size") == 1, one["now"]).otherwise(F.sha2(F.concat(earlier, one["now"], later), 256))
-
-    # The only leaf of a group is its top node.
-    node = F.struct("tree", F.when(F.col("size") == 1, 0).otherwise(1).alias("height"), F.col("up").alias("pos"))
-    started = runs.select("tree", "own", node.alias("node"), F.transform("own", folded).alias("folded"))
-    nodes, root = spark.read.parquet(f"{path}/nodes"), spark.read.parquet(f"{path}/root")
-    climbed = spark.sql(CLIMB_SQL, runs=stage(started, "manifest-runs"), nodes=nodes, root=root)
+        earlier, later = _around(F.col("own.leaf"), i)
+        return F.when(F.col("node.height") == 0, one["now"]).otherwise(_fold(earlier, one["now"], later))
 
-    each = climbed.select("tree", "root", "own", "folded", "above", F.posexplode("own").alias("i", "one"))
+    climbed = spark.sql(CLIMB_SQL, runs=runs.select("node", F.transform("own", folded).alias("folded")),
+                        nodes=spark.read.parquet(f"{path}/nodes"), root=spark.read.parquet(f"{path}/root"))
     groups = spark.read.parquet(f"{path}/groups").select("tree", F.col("digest").alias("subroot"))
-    proof = F.sha2(F.concat(*siblings(F.col("i")), F.col("above")), 256)
-    known = each.join(groups, "tree").select(
-        F.col("one.key").alias(key), "one.leaf", "subroot", "root", proof.alias("proof_sha256"), F.get("folded", F.col("i")).alias("folded_root"))
+    each = runs.select(F.col("node").alias("run"), "node.tree", F.transform("own", lambda x: x.dropFields("now")).alias("own")).join(
+        climbed, "run").join(groups, "tree").select("subroot", "root", "own", "folded", "above", F.posexplode("own").alias("i", "one"))
+    proof = F.sha2(_text(F.concat(*_around(F.col("own.leaf"), F.col("i")), "above")), 256)
+    known = each.select(F.col("one.key").alias(key), _text(F.col("one.leaf")).alias("leaf"), _text(F.col("subroot")).alias("subroot"),
+                        _text(F.col("root")).alias("root"), proof.alias("proof_sha256"), _text(F.get("folded", F.col("i"))).alias("folded_root"))
     missing = [F.lit(None).cast("string").alias(c) for c in known.columns[1:]]
     new = both.where("leaf IS NULL").select(F.col("new_key").alias(key), *missing)
     return known.union(new).withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 # Text bytes that are hashed at once; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -36,13 +36,15 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         start = end
 
 
-def word_hashes(texts: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, punctuation: bool = True, ascii_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every lower-cased word, and where each text's words start (one more entry than texts).
 
     Words are runs without blanks, or runs of letters and digits if
-    ``punctuation`` is false.  Null texts have no words.
+    ``punctuation`` is false.  If ``ascii_case`` is true, only A-Z are
+    lowered.  Null texts have no words.
     """
-    lowered = pc.fill_null(pc.utf8_lower(texts.cast(pa.large_string())), "")
+    lower = pc.ascii_lower if ascii_case else pc.utf8_lower
+    lowered = pc.fill_null(lower(texts.cast(pa.large_string())), "")
     offsets = np.frombuffer(lowered.buffers()[1], np.int64)[lowered.offset : lowered.offset + len(lowered) + 1]
     first, last = int(offsets[0]), int(offsets[-1])
     raw = np.frombuffer(lowered.buffers()[2] or b"", np.uint8)[first:last]
