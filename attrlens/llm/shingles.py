@@ -14,6 +14,7 @@ SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+_ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # All ASCII characters but letters and digits; bytes of other characters belong to words.
 _PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -43,11 +44,13 @@ def word_hashes(texts: pa.Array, punctuation: bool = True, ascii_case: bool = Fa
     ``punctuation`` is false.  If ``ascii_case`` is true, only A-Z are
     lowered.  Null texts have no words.
     """
-    lower = pc.ascii_lower if ascii_case else pc.utf8_lower
-    lowered = pc.fill_null(lower(texts.cast(pa.large_string())), "")
+    texts = texts.cast(pa.large_string())
+    lowered = pc.fill_null(texts if ascii_case else pc.utf8_lower(texts), "")
     offsets = np.frombuffer(lowered.buffers()[1], np.int64)[lowered.offset : lowered.offset + len(lowered) + 1]
     first, last = int(offsets[0]), int(offsets[-1])
     raw = np.frombuffer(lowered.buffers()[2] or b"", np.uint8)[first:last]
+    if ascii_case:
+        raw = _ASCII_LOWER[raw]
     offsets = offsets - first
     inside = ~(_BLANK if punctuation else _PUNCTUATION)[raw]
     # A text's end ends its last word.
