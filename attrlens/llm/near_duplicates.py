@@ -20,8 +20,8 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = BANDS * BAND_ROWS
 # One bit of each of so many registers sketches a text.  Of two texts that are 0.8 alike a tenth of
-# the bits differ, give or take 9.6; five times that more are still compared.
-SKETCH_BITS, MAX_DIFFERING = 1024, 150
+# the bits differ, give or take 19.2; five times that more are still compared.
+SKETCH_BITS, MAX_DIFFERING = 4096, 506
 # Texts of up to so many distinct shingles keep them beside the sketch, and are told apart by them.
 SHORT_TEXT = 64
 _ELEMENT_BITS = 40
@@ -185,11 +185,15 @@ def near_duplicate_links(docs: DataFrame, node: str = "node", text: str = "text"
     placed = stage(_placed(led, near), "placed")
     open_ = placed.join(placed.where("component != main").select("band").distinct(), "band")
     sketches = wanted.join(open_.select("node").distinct(), "node", "left_semi").mapInArrow(_sketch, "node long, sketch array<long>, shingles array<long>")
-    sketched = stage(open_.join(sketches, "node"), "sketches")
+    shared = open_.groupBy("node").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    sketched = stage(open_.join(sketches.join(shared, "node"), "node"), "sketches")
     strays = sketched.where("component != main").select(
-        "band", *(F.col(c).alias(f"stray_{c}") for c in ("node", "component", "sketch", "shingles")))
+        "band", *(F.col(c).alias(f"stray_{c}") for c in ("node", "component", "sketch", "shingles", "bands")))
+    # Two strays meet once, not twice; and a pair counts in the first bucket that it shares.
+    once = (F.col("component") == F.col("main")) | (F.col("node") < F.col("stray_node"))
+    first = F.get(F.array_intersect("bands", "stray_bands"), F.lit(0)) == F.col("band")
     apart = sketched.join(strays, "band").where(
-        (F.col("component") != F.col("stray_component")) & _maybe_alike("", "stray_", min_similarity))
+        (F.col("component") != F.col("stray_component")) & once & _maybe_alike("", "stray_", min_similarity) & first)
     rest = apart.select(F.least("node", "stray_node").alias("a"), F.greatest("node", "stray_node").alias("b")).distinct()
     return near.union(_alike(rest, wanted, min_similarity))
 

@@ -6,10 +6,12 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain, islice
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ END_ID = 2
 BLOCK_IDS = 1 << 18
 # Coded bytes that one file holds, about.
 FILE_BYTES = 32 << 20
-# Distinct words whose ids a task remembers.
+# Distinct words whose ids a worker remembers.
 REMEMBERED = 1 << 19
 
 _CODED = "key long, n_tokens long, bits array<long>, payload binary"
@@ -34,7 +36,7 @@ _BLOCKS = ("file int, block int, before long, keys array<long>, n_tokens array<l
 class _Places(dict):
     """Numbers words in the order in which they are first asked for."""
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: str) -> int:
         self[word] = place = len(self)
         return place
 
@@ -63,11 +65,11 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.places = _Places()
-        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.places[""] = 0  # what stands beside a blank at a text's end
+        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(1, np.int32)
 
-    def _ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some words, and how many each has."""
-        texts = [w.decode() for w in words]
         joined = f" {self.BORDER} ".join([*texts, ""])
         if self.border is not None and joined.count(self.BORDER) == len(texts):
             ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
@@ -76,7 +78,7 @@ class WordEncoder:
         coded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.array([i for ids in coded for i in ids], np.int32), np.array([len(ids) for ids in coded])
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: list[str]) -> None:
         learnt = [self._ids(words[i : i + 1024]) for i in range(0, len(words), 1024)]
         ids, sizes = (np.concatenate(x) for x in zip(*learnt))
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
@@ -86,25 +88,32 @@ class WordEncoder:
         """All texts' ids, each text's followed by ``end_id``, and where each text begins (and the end)."""
         if len(self.places) > REMEMBERED or not self.by_words:
             self.forget()
-        if not self.places:
-            self.places[b""] = 0  # stands for a text's end
-            self.ids, self.starts, self.sizes = np.array([end_id], np.int32), np.zeros(1, np.int64), np.ones(1, np.int32)
-        raw = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in texts]
-        words = [(t.split() if self.by_words else [t] * (t != b"")) + [b""] for t in raw]
-        n_words = np.fromiter(map(len, words), np.int64, len(words))
-        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int32, n_words.sum())
+        filled = pc.fill_null(texts, "")
+        words = pc.ascii_split_whitespace(filled) if self.by_words else pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), filled)
+        coded = words.flatten().dictionary_encode()
+        at = np.fromiter(map(self.places.__getitem__, coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))[coded.indices.to_numpy()]
         if len(self.places) > len(self.sizes):
             self._learn(list(islice(self.places, len(self.sizes), None)))
         sizes = self.sizes[at]
         total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        ends = total[np.cumsum(pc.list_value_length(words).to_numpy())]
+        n_ids = np.diff(ends, prepend=0)
         place = np.repeat(self.starts[at] - total[:-1], sizes)
         place += np.arange(total[-1])
-        return self.ids[place], np.concatenate([[0], total[np.cumsum(n_words)]])
+        out = np.full(total[-1] + len(texts), end_id, np.int32)
+        out[np.arange(total[-1]) + np.repeat(np.arange(len(texts)), n_ids)] = self.ids[place]
+        return out, np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
+
+
+@cache
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that it learns most words once."""
+    return WordEncoder(definition)
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     """Each text's ids, as 32-bit integers."""
-    encoder = WordEncoder(definition)
+    encoder = _encoder(definition)
     for batch in batches:
         for first, texts in slices(batch.column("text")):
             ids, starts = encoder.encode(texts)
