@@ -146,10 +146,14 @@ def decode(data: bytes) -> tuple[int, int, bytes]:
         raise PngError("bad size")
     if ctype_ == 3 and palette is None:
         raise PngError("palette image without PLTE")
+    # Filtered bytes that an image of this size has; a file may inflate to far more.
+    passes = [(width, height)] if interlace == 0 else [
+        (max(0, width - x0 + dx - 1) // dx, max(0, height - y0 + dy - 1) // dy) for x0, y0, dx, dy in ADAM7]
+    expected = sum(h * ((w * CHANNELS[ctype_] * depth + 7) // 8 + 1) for w, h in passes if w and h)
     try:
         d = zlib.decompressobj()
-        raw = d.decompress(b"".join(idat))
-        if not d.eof:
+        raw = d.decompress(b"".join(idat), expected + 1)
+        if not d.eof and len(raw) <= expected:
             raise PngError("truncated image data")
     except zlib.error as exc:
         raise PngError(str(exc)) from exc

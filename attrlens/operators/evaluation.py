@@ -194,3 +194,28 @@ def batch_mean_accuracy(ranked: DataFrame, batch_size: int = 32) -> DataFrame:
                  F.coalesce(F.col(t), F.lit(0.0)).alias("accuracy"))
         for t in TASK_CLASSES
     ])))
+
+
+def sigmoid_loss(logit: Column, target: Column) -> Column:
+    """Cross-entropy of a 0/1 target under the sigmoid of ``logit``, finite for any finite logit."""
+    return F.greatest(logit, F.lit(0.0)) - logit * target + F.log1p(F.exp(-F.abs(logit)))
+
+
+def softmax_loss(logits: Column, target: Column) -> Column:
+    """Cross-entropy of a class index under the softmax of an array of logits, finite for any finite logits."""
+    greatest = F.array_max(logits)
+    total = F.aggregate(logits, F.lit(0.0), lambda a, x: a + F.exp(x - greatest))
+    return F.log(total) + greatest - F.get(logits, target)
+
+
+def task_losses(outputs: DataFrame) -> DataFrame:
+    """Adds the loss of each task, and ``loss``, their sum, to rows of ``logits`` and five targets.
+
+    ``logits`` holds glasses, beard, mustache, five hair colours and three hair lengths.
+    """
+    binary = {f"loss_{t}": sigmoid_loss(F.get("logits", F.lit(i)), F.col(t)) for i, t in enumerate(spec.BINARY_TASKS)}
+    n, colors, hair = len(spec.BINARY_TASKS), len(spec.COLOR_CLASSES), len(spec.HAIR_CLASSES)
+    classes = {"loss_color": softmax_loss(F.slice("logits", n + 1, colors), F.col("color")),
+               "loss_hair": softmax_loss(F.slice("logits", n + colors + 1, hair), F.col("hair"))}
+    losses = binary | classes
+    return outputs.withColumns(losses).withColumn("loss", sum((F.col(c) for c in losses), F.lit(0.0)))

@@ -9,6 +9,7 @@ grows linearly with the number of files and spreads over all tasks.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from attrlens import spec
 from attrlens.functions import imaging, paths, png
 
+log = logging.getLogger(__name__)
+
 IMAGE_TYPE = T.StructType([
     T.StructField("height", T.IntegerType()),
     T.StructField("width", T.IntegerType()),
@@ -53,6 +56,19 @@ def lot_catalog(files: DataFrame) -> DataFrame:
     )
 
 
+def union_lots(files: DataFrame, folders: DataFrame) -> DataFrame:
+    """PNG files that lie directly in the listed ``folders`` (folder_no, lot), duplicates kept.
+
+    Names each folder that holds no file at all in a warning and goes on.
+    """
+    missing = folders.join(files.select("lot").distinct(), "lot", "left_anti").orderBy("folder_no")
+    for row in missing.toLocalIterator():
+        log.warning("skipping missing folder %s", row["lot"])
+    name = paths.basename(F.col("path"))
+    direct = files.where(paths.is_png_name(name) & (F.col("path") == F.concat(F.lit("data/"), "lot", F.lit("/"), name)))
+    return direct.join(folders, "lot").select("folder_no", "lot", "path", name.alias("filename"), "length")
+
+
 def dedup_by_stem(images: DataFrame) -> DataFrame:
     """One row per case-sensitive stem: the smallest path kept, others counted."""
     return images.groupBy("image_id").agg(
@@ -254,10 +270,13 @@ def _encode_batch(batches):
                                          names=["rel_path", "payload"])
 
 
+def png_names(images: DataFrame) -> DataFrame:
+    """Every non-null image with its file name in an export, rel_path = lot/filename."""
+    return images.where(F.col("image").isNotNull()).select(
+        F.concat_ws("/", "lot", paths.basename(F.col("path"))).alias("rel_path"), "image")
+
+
 def png_records(images: DataFrame) -> DataFrame:
     """(rel_path = lot/filename, payload = PNG bytes) for every non-null image."""
-    src = images.where(F.col("image").isNotNull()).select(
-        F.concat_ws("/", "lot", paths.basename(F.col("path"))).alias("rel_path"), "image"
-    )
     schema = T.StructType([T.StructField("rel_path", T.StringType()), T.StructField("payload", T.BinaryType())])
-    return src.mapInArrow(_encode_batch, schema)
+    return png_names(images).mapInArrow(_encode_batch, schema)

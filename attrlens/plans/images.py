@@ -15,6 +15,20 @@ def _catalog(spark: SparkSession, root: str, with_content: bool = False) -> Data
     return ops.catalog(tables.image_files(spark, root, with_content))
 
 
+def union_lots(spark: SparkSession, root: str, also: tuple[str, ...] = ("archive",)) -> DataFrame:
+    """PNG files of both deliveries in one list, by the place of their folder in the list of folders.
+
+    The list has every lot of either delivery in binary order, then ``also``.
+    Files that share a name or their content stay; a folder that neither
+    delivery has is named in a warning.
+    """
+    files = tables.image_files(spark, root).unionByName(tables.image_files(spark, root, name="portrait_files"))
+    lots = ranking.exact_rank(files.select("lot").distinct(), [], [F.col("lot")], rank_col="folder_no")
+    extra = spark.createDataFrame([(lot, i) for i, lot in enumerate(also)], "lot string, place long")
+    listed = lots.unionByName(extra.crossJoin(lots.agg(F.count(F.lit(1)).alias("n"))).select("lot", (F.col("n") + F.col("place")).alias("folder_no")))
+    return ops.union_lots(files, listed.select("lot", F.col("folder_no").cast("int").alias("folder_no")))
+
+
 def catalog_images(spark: SparkSession, root: str) -> DataFrame:
     """Usable image files of every lot with file name, stem and extension."""
     return _catalog(spark, root)
@@ -121,14 +135,13 @@ def run_preprocessing(spark: SparkSession, root: str, store: str, export_root: s
 
     Stores segment_and_resize partitioned by lot at ``store`` and skips that
     stage when a committed result is already there.  With ``export_root``,
-    also writes every non-null image as a PNG at <lot>/<basename>, failing
-    when two images would share a path.  Returns the stored table.
+    also writes every non-null image as a PNG at <lot>/<basename> in that new
+    folder, failing when two images would share a path.  Returns the stored table.
     """
     stored = sinks.materialize(spark, store, lambda: segment_and_resize(spark, root), partition_by=("lot",))
     if export_root is not None:
         session.ship_package(spark)
-        manifest = sinks.write_files(ops.png_records(stored), export_root)
-        manifest.write.mode("overwrite").parquet(export_root.rstrip("/") + "/_manifest")
+        sinks.write_files(ops.png_records(stored), export_root, names=ops.png_names(stored).select("rel_path"))
     return stored
 
 

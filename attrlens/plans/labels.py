@@ -58,10 +58,11 @@ def write_label_sidecars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_label_sidecars(spark: SparkSession, root: str, out: str) -> int:
-    """Writes one sidecar file per label row under ``out``; returns how many."""
+    """Writes one sidecar file per label row into the new folder ``out``; returns how many."""
     session.ship_package(spark)
     bodies = ops.sidecar_bodies(build_labels(spark, root))
-    return sinks.write_files(bodies.select("rel_path", F.col("body").alias("payload")), out).agg(F.count("bytes")).first()[0]
+    sinks.write_files(bodies.select("rel_path", F.col("body").alias("payload")), out)
+    return bodies.count()
 
 
 def run_labels_csv(spark: SparkSession, root: str, out: str) -> None:

@@ -38,7 +38,7 @@ def start(spark: SparkSession, folder: str, pattern: str, code_map: DataFrame, s
         encoded = ops.encode_labels(coded, code_map)
         image_id = paths.strip_suffix(paths.basename(F.col("path")))
         rows = encoded.select("path", "lot", image_id.alias("image_id"), *spec.LABEL_FLAGS)
-        store.replace_rows(batch.sparkSession, sink, rows, ["path"], batch_id + 1)
+        store.replace_rows(spark, sink, rows, ["path"], store.stream_id(spark, checkpoint), batch_id)
 
     writer = newest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer

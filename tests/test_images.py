@@ -122,10 +122,32 @@ def test_export_writes_pngs_and_refuses_collisions(spark, files, tmp_path):
     from attrlens.sources import sinks
 
     seg = images.pixel_job(images.catalog(files).where(F.col("lot") == "a"), "segment")
-    manifest = sinks.write_files(images.png_records(seg), str(tmp_path)).collect()
-    assert len(manifest) == 4
-    h, w, data = png.decode((tmp_path / "a" / "box.png").read_bytes())
+    sinks.write_files(images.png_records(seg), str(tmp_path / "out"))
+    written = sorted(p.relative_to(tmp_path / "out").as_posix() for p in (tmp_path / "out").rglob("*") if p.is_file())
+    assert len(written) == 5 and written[0] == "_SUCCESS" and (tmp_path / "out" / "_SUCCESS").read_text() == "4"
+    h, w, data = png.decode((tmp_path / "out" / "a" / "box.png").read_bytes())
     assert (h, w) == (64, 64)
+    with pytest.raises(FileExistsError):
+        sinks.write_files(images.png_records(seg), str(tmp_path / "out"))
     clash = seg.unionByName(seg.where(F.col("path") == "data/a/box.png").withColumn("path", F.lit("data/a/x/box.png")))
     with pytest.raises(ValueError):
-        sinks.write_files(images.png_records(clash), str(tmp_path / "again")).collect()
+        sinks.write_files(images.png_records(clash), str(tmp_path / "again"))
+    assert not (tmp_path / "again").exists()
+
+
+def test_inflation_stops_at_the_image_size():
+    """A made-up file of one pixel whose data inflates to 64 MB is read without them."""
+    import struct
+    import tracemalloc
+    import zlib
+
+    from attrlens.functions import png
+
+    chunk = lambda kind, body: struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+    packed = zlib.compress(bytes(64 << 20), 9)
+    bomb = (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", 1, 1, 8, 2, 0, 0, 0))
+            + chunk(b"IDAT", packed) + chunk(b"IEND", b""))
+    tracemalloc.start()
+    assert png.decode(bomb)[:2] == (1, 1)
+    assert tracemalloc.get_traced_memory()[1] < 2 << 20
+    tracemalloc.stop()

@@ -103,11 +103,11 @@ def test_sidecar_files_written_in_flag_order(spark, data_root, tmp_path):
     with pytest.raises(ValueError):  # a lot and its subfolder share a name there
         label_plans.write_label_sidecars(spark, root)
     bodies = label_ops.sidecar_bodies(label_plans.build_labels(spark, root)).dropDuplicates(["rel_path"]).limit(20)
-    out = sinks.write_files(bodies.select("rel_path", F.encode("body", "UTF-8").alias("payload")), str(tmp_path))
-    written = out.collect()
-    assert len(written) == 20
-    text = (tmp_path / written[0]["rel_path"]).read_text(encoding="utf-8")
-    assert [line.split(";")[0] for line in text.splitlines()] == list(spec.LABEL_FLAGS)
+    bodies = bodies.checkpoint()
+    sinks.write_files(bodies.select("rel_path", F.encode("body", "UTF-8").alias("payload")), str(tmp_path / "out"))
+    for row in bodies.collect():
+        text = (tmp_path / "out" / row["rel_path"]).read_text(encoding="utf-8")
+        assert text == row["body"] and [line.split(";")[0] for line in text.splitlines()] == list(spec.LABEL_FLAGS)
 
 
 def test_annotation_parsing_edge_cases(spark):
@@ -167,3 +167,85 @@ def test_scores_csv_reads_back_whole(spark, data_root, tmp_path):
         want = build(spark, root)
         back = spark.read.option("header", True).csv(str(tmp_path / name))
         assert back.columns == want.columns and back.count() == want.count() > 0
+
+
+def _portrait_root(spark, data_root, folder):
+    """A root whose images and annotations have no colliding names."""
+    root = os.path.join(data_root, "sf0.001")
+    for name, source in (("image_files", "portrait_files"), ("annotation_files", "portrait_annotations"), ("code_map_files", "code_map_files")):
+        spark.read.parquet(f"{root}/{source}.parquet").limit(60).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_sidecar_job_writes_a_file_per_label(spark, data_root, tmp_path):
+    root = _portrait_root(spark, data_root, tmp_path / "root")
+    n = label_plans.run_label_sidecars(spark, root, str(tmp_path / "out"))
+    labels = label_plans.build_labels(spark, root).collect()
+    read = {p.relative_to(tmp_path / "out").as_posix(): p.read_text() for p in (tmp_path / "out").rglob("*.csv")}
+    assert len(read) == n == len(labels) > 0
+    for r in labels:
+        want = "".join(f"{flag};{r[flag]}\n" for flag in spec.LABEL_FLAGS)
+        assert want.strip() in {body.strip() for name, body in read.items() if name.endswith(f"/{r['image_id']}.csv")}
+
+
+def test_preprocessing_job_writes_every_image(spark, data_root, tmp_path):
+    from attrlens.functions import png
+    from attrlens.plans import images as image_plans
+
+    root = _portrait_root(spark, data_root, tmp_path / "root")
+    stored = image_plans.run_preprocessing(spark, root, str(tmp_path / "stored"), str(tmp_path / "png"))
+    rows = stored.where("image IS NOT NULL").collect()
+    assert len(rows) == 60 == len(list((tmp_path / "png").rglob("*.png")))
+    for r in rows:
+        h, w, data = png.decode((tmp_path / "png" / r["lot"] / r["path"].rsplit("/", 1)[1]).read_bytes())
+        assert (h, w, bytes(data)) == (64, 64, bytes(r["image"]["data"]))
+
+
+def test_a_failed_export_leaves_no_file(spark, tmp_path):
+    rows = spark.range(200).select(F.format_string("lot/%d.txt", "id").alias("rel_path"), F.when(
+        F.col("id") == 150, F.raise_error(F.lit("made to fail"))).otherwise(F.encode(F.col("id").cast("string"), "UTF-8")).alias("payload"))
+    names = rows.select("rel_path")
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.write_files(rows, str(tmp_path / "out"), names=names)
+    assert [p for p in (tmp_path / "out").rglob("*")] == []
+    # The same folder takes the next try.
+    sinks.write_files(names.withColumn("payload", F.encode("rel_path", "UTF-8")), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out" / "lot").iterdir())) == 200
+
+
+def test_annotation_sample_job(spark, data_root, tmp_path):
+    from attrlens.plans import images as image_plans
+
+    root = os.path.join(data_root, "sf0.01")
+    told = image_plans.run_annotation_sample(spark, root, str(tmp_path / "names"), n=50)
+    names = [r[0] for r in spark.read.text(str(tmp_path / "names")).collect()]
+    stems = {r[0] for r in image_plans.dedup_by_stem(spark, root).select("image_id").collect()}
+    assert len(names) == len(set(names)) == told["written"] == 50 and set(names) <= stems
+    assert told["candidates"] == len(stems)
+    tables.image_files(spark, root, with_content=True).where("length = 0").write.parquet(str(tmp_path / "none" / "image_files.parquet"))
+    with pytest.raises(ValueError):
+        image_plans.run_annotation_sample(spark, str(tmp_path / "none"), str(tmp_path / "no-names"))
+
+
+def test_trial_summaries_read_back_as_nested_records(spark, data_root, tmp_path):
+    from attrlens.plans import experiments as experiment_plans
+
+    root = os.path.join(data_root, "sf0.01")
+    experiment_plans.write_trial_summaries(spark, root, str(tmp_path / "trials"))
+    want = experiment_plans.trial_summaries(spark, root)
+    back = spark.read.schema(want.schema).json(str(tmp_path / "trials"))
+    assert sorted(map(str, back.collect())) == sorted(map(str, want.collect()))
+
+
+def test_union_of_lots_keeps_duplicates_and_names_missing_folders(spark, data_root, caplog):
+    from attrlens.plans import images as image_plans
+
+    root = os.path.join(data_root, "sf0.001")
+    both = tables.image_files(spark, root).union(tables.image_files(spark, root, name="portrait_files")).collect()
+    lots = sorted({r["lot"] for r in both}, key=str.encode)
+    want = sorted((lots.index(r["lot"]), r["lot"], r["path"], r["path"].rsplit("/", 1)[1], r["length"]) for r in both
+                  if r["path"].lower().endswith(".png") and r["path"] == f"data/{r['lot']}/" + r["path"].rsplit("/", 1)[1])
+    got = image_plans.union_lots(spark, root)
+    assert got.columns == ["folder_no", "lot", "path", "filename", "length"]
+    assert sorted(map(tuple, got.collect())) == want
+    assert "skipping missing folder archive" in caplog.text
