@@ -1,5 +1,7 @@
 """The corpus pipeline over small documents with odd rows."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.conftest import prose
 
@@ -31,3 +33,13 @@ def test_stages_keep_clean_documents(spark, odd_docs, no_docs, tmp_path):
     docs.write.parquet(f"{root}/documents.parquet")
     result = corpus_pipeline.run(spark, root)
     assert {"shard", "slot"} <= set(result.columns) and 0 < result.count()
+
+
+def test_other_columns_keep_their_values(spark, odd_docs, tmp_path):
+    """Columns that are named like those of an operator come out as they went in."""
+    names = ["score", "predicted", "held_out", "class_id", "epochs"]
+    docs = odd_docs.withColumns({c: F.concat(F.lit(f"{c} of "), F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))) for c in names})
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert len(rows) > 30 and all(r[c] == f"{c} of {'none' if r['doc_id'] is None else r['doc_id']}" for r in rows for c in names)
