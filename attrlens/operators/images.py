@@ -2,9 +2,9 @@
 
 Catalog queries (names, counts, duplicates) are Spark expressions and never
 read ``content``.  Pixel jobs run one fused ``mapInArrow`` stage per query:
-each Arrow batch of encoded files is decoded, measured, cropped, resized or
-turned into tensors in NumPy on the executor, with no shuffle, so their cost
-grows linearly with the number of files and spreads over all tasks.
+encoded files are dealt to all tasks once, since a table may be one large row
+group, and each Arrow batch is decoded, measured, cropped, resized or turned
+into tensors in NumPy, so the cost grows linearly with the number of files.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Annotation files and code maps to label tables.
 
 Plan shape of the label job: one shuffle to keep the newest delivery per
-path, then row-local parsing with higher-order array functions and code-set
-membership tests compiled to ``InSet`` expressions.  No Python runs in it.
+path, then row-local parsing with higher-order array functions and one join
+with the code map.  No Python runs in it.
 """
 
 from __future__ import annotations
