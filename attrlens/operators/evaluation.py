@@ -8,7 +8,7 @@ the pairs are scanned once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrlens import spec
@@ -219,3 +219,46 @@ def task_losses(outputs: DataFrame) -> DataFrame:
                "loss_hair": softmax_loss(F.slice("logits", n + colors + 1, hair), F.col("hair"))}
     losses = binary | classes
     return outputs.withColumns(losses).withColumn("loss", sum((F.col(c) for c in losses), F.lit(0.0)))
+
+
+# Scores from 0 to 1 are summed up in so many bands, so that no task orders all of them.
+BANDS = 4096
+
+
+def best_thresholds(p: DataFrame, tasks: tuple[str, ...] = ("beard", "mustache")) -> DataFrame:
+    """For each task, the threshold whose predictions have the best F1, and the area under the ROC curve.
+
+    A pair is predicted as yes if its score is greater than the threshold; a
+    missing score never is, and ranks below all others.  Candidates are 0 and
+    every score; of equally good ones the smallest counts.  ``auc`` is the
+    chance that a true yes has a greater score than another pair, where equal
+    ones count half; it is null if all pairs are of one kind.
+    """
+    scored = F.array(*(F.struct(F.lit(t).alias("task"), F.nanvl(F.col(f"s_{t}").cast("double"), F.lit(None)).alias("score"),
+                                F.coalesce(F.col(f"t_{t}") == 1, F.lit(False)).alias("yes")) for t in tasks))
+    found = p.select(F.inline(scored)).groupBy("task", "score").agg(F.count_if("yes").alias("yes"), F.count_if(~F.col("yes")).alias("no"))
+    zero = p.sparkSession.createDataFrame([(t, 0.0, 0, 0) for t in tasks], "task string, score double, yes long, no long")
+    counts = found.union(zero).groupBy("task", "score").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+    # A missing score is in a band of its own, below all others.
+    band = F.floor(F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * BANDS)
+    counts = counts.withColumn("band", F.when(F.col("score").isNull(), -1).otherwise(band))
+
+    before = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+    bands = counts.groupBy("task", "band").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+    whole = Window.partitionBy("task")
+    bands = bands.select("task", "band", so_far("yes", before("task", "band")).alias("yes_before"), so_far("no", before("task", "band")).alias("no_before"),
+                         F.sum("yes").over(whole).alias("all_yes"), F.sum("no").over(whole).alias("all_no"))
+    within = before("task", "band", "score")
+    placed = counts.join(bands, ["task", "band"]).withColumns({
+        "yes_before": F.col("yes_before") + so_far("yes", within), "no_before": F.col("no_before") + so_far("no", within)})
+
+    ratio = lambda a, b: F.when(b == 0, 0.0).otherwise(a / b)
+    tp, fp = F.col("all_yes") - F.col("yes_before") - F.col("yes"), F.col("all_no") - F.col("no_before") - F.col("no")
+    choice = F.struct(ratio(2 * tp, tp + fp + F.col("all_yes")).alias("f1"), (-F.col("score")).alias("below"),
+                      ratio(tp, tp + fp).alias("precision"), ratio(tp, F.col("all_yes")).alias("recall"))
+    best = placed.groupBy("task", "all_yes", "all_no").agg(
+        F.max(F.when(F.col("score").isNotNull(), choice)).alias("b"), F.sum(F.col("yes") * (F.col("no_before") + F.col("no") / 2)).alias("ordered"))
+    all_pairs = F.col("all_yes").cast("double") * F.col("all_no")
+    return best.select("task", (F.col("all_yes") + F.col("all_no")).alias("n_pairs"), (F.lit(0.0) - F.col("b.below")).alias("threshold"),
+                       "b.precision", "b.recall", "b.f1", F.when(all_pairs > 0, F.col("ordered") / all_pairs).alias("auc"))

@@ -48,6 +48,11 @@ def evaluate_scores(spark: SparkSession, root: str) -> DataFrame:
     return ops.evaluate(confusion_matrix(spark, root))
 
 
+def best_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Best decision threshold of the beard and mustache scores, and how well they separate yes from no."""
+    return ops.best_thresholds(pairs(spark, root))
+
+
 def batch_mean_accuracy(spark: SparkSession, root: str, batch_size: int = 32) -> DataFrame:
     """Mean of per-batch accuracy, batches of each job's pairs in name order."""
     p = pairs(spark, root)

@@ -51,3 +51,27 @@ def test_percent_truncates(spark):
     df = spark.createDataFrame([(0, 0), (32, 70), (29, 100), (61, 61)], "p long, t long")
     got = [r[0] for r in df.select(progress.percent(F.col("p"), F.col("t"))).collect()]
     assert got == [0, 45, 29, 100]
+
+
+def test_best_thresholds_are_those_of_a_plain_search(spark):
+    import random
+
+    draw = random.Random(4)
+    scores = [None, float("nan"), 0.0, 0.5, 1.0, *(draw.random() for _ in range(30))]
+    rows = [(draw.choice(scores), draw.choice(scores[:6]), draw.randint(0, 1), draw.randint(0, 1)) for _ in range(400)]
+    frame = spark.createDataFrame(rows, "s_beard double, s_mustache double, t_beard int, t_mustache int")
+    got = {r["task"]: tuple(r)[1:] for r in evaluation.best_thresholds(frame).collect()}
+    for k, task in enumerate(("beard", "mustache")):
+        pairs = [(-1.0 if r[k] is None or r[k] != r[k] else r[k], r[2 + k]) for r in rows]
+        best = None
+        for t in sorted({0.0, *(s for s, _ in pairs if s >= 0)}):
+            tp, fp = (sum(s > t and y == v for s, y in pairs) for v in (1, 0))
+            yes = sum(y for _, y in pairs)
+            f1 = 2 * tp / (tp + fp + yes) if tp + fp + yes else 0.0
+            if best is None or f1 > best[3]:
+                best = (t, tp / (tp + fp) if tp + fp else 0.0, tp / yes, f1)
+        wins = [(a > b) + (a == b) / 2 for a, y in pairs if y for b, z in pairs if not z]
+        assert got[task][0] == 400 and got[task][1:5] == best
+        assert abs(got[task][5] - sum(wins) / len(wins)) < 1e-12
+    assert sorted(map(tuple, evaluation.best_thresholds(frame.limit(0)).collect())) == [
+        (task, 0, 0.0, 0.0, 0.0, 0.0, None) for task in ("beard", "mustache")]
