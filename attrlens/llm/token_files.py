@@ -51,6 +51,8 @@ class WordEncoder:
 
     # Stands between words that are encoded together; as a word it is one id, which no other word has.
     BORDER = "\x01"
+    # Marks that end words.  Where the tokenizer parts them from letters anyway, "end" and "end." are one word to learn.
+    MARKS = '.,;:!?)"#$%&*'
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -61,6 +63,10 @@ class WordEncoder:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_words = ids("a1 b\n c") == ids("a1") + ids("b") + ids("c")
         self.border = ids(self.BORDER)[0] if self.by_words and len(ids(self.BORDER)) == 1 else None
+        parts = self.tokenizer.pre_tokenizer
+        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.parts_marks = self.by_words and parts is not None and all(
+            m not in special and len(parts.pre_tokenize_str(f"a{m}")) == 2 for m in self.MARKS)
         self.forget()
 
     def forget(self) -> None:
@@ -89,6 +95,8 @@ class WordEncoder:
         if len(self.places) > REMEMBERED or not self.by_words:
             self.forget()
         filled = pc.fill_null(texts, "")
+        if self.parts_marks:
+            filled = pc.replace_substring_regex(filled, rf"(\pL)([{self.MARKS}]+)(\s|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(filled) if self.by_words else pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), filled)
         coded = words.flatten().dictionary_encode()
         at = np.fromiter(map(self.places.__getitem__, coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))[coded.indices.to_numpy()]
