@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import islice
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ FILE_BYTES = 32 << 20
 # Distinct words whose ids a worker remembers.
 REMEMBERED = 1 << 19
 
-_CODED = "key long, n_tokens long, bits array<long>, payload binary"
+_CODED = "file int, key long, n_tokens long, bits array<long>, payload binary"
 _BLOCKS = ("file int, block int, before long, keys array<long>, n_tokens array<long>, offsets array<long>, payload binary")
 
 
@@ -64,11 +65,24 @@ class WordEncoder:
         self.by_words = ids("a1 b\n c") == ids("a1") + ids("b") + ids("c")
         self.border = ids(self.BORDER)[0] if self.by_words and len(ids(self.BORDER)) == 1 else None
         parts = self.tokenizer.pre_tokenizer
-        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts_marks = self.by_words and parts is not None and all(
-            m not in special and len(parts.pre_tokenize_str(f"a{m}")) == 2 for m in self.MARKS)
+            m not in "".join(self.special) and len(parts.pre_tokenize_str(f"a{m}")) == 2 for m in self.MARKS)
+        # Special tokens are matched before letters are lowered, so texts that would gain one keep their case.
+        lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.lowers = self.by_words and lowers
         self.forget()
 
+    def _fewer_words(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same ids but fewer distinct words."""
+        if self.parts_marks:
+            texts = pc.replace_substring_regex(texts, rf"(\pL)([{self.MARKS}]+)(\s|$)", r"\1 \2\3")
+        if self.lowers:
+            lower = pc.ascii_lower(texts)
+            if not any(pc.any(pc.match_substring(lower, s)).as_py() for s in self.special):
+                return lower
+        return texts
+
     def forget(self) -> None:
         self.places = _Places()
         self.places[""] = 0  # what stands beside a blank at a text's end
@@ -94,12 +108,10 @@ class WordEncoder:
         """All texts' ids, each text's followed by ``end_id``, and where each text begins (and the end)."""
         if len(self.places) > REMEMBERED or not self.by_words:
             self.forget()
-        filled = pc.fill_null(texts, "")
-        if self.parts_marks:
-            filled = pc.replace_substring_regex(filled, rf"(\pL)([{self.MARKS}]+)(\s|$)", r"\1 \2\3")
+        filled = self._fewer_words(pc.fill_null(texts, ""))
         words = pc.ascii_split_whitespace(filled) if self.by_words else pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), filled)
         coded = words.flatten().dictionary_encode()
-        at = np.fromiter(map(self.places.__getitem__, coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))[coded.indices.to_numpy()]
+        at = np.fromiter(map(self.places.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(coded.dictionary))[coded.indices.to_numpy()]
         if len(self.places) > len(self.sizes):
             self._learn(list(islice(self.places, len(self.sizes), None)))
         sizes = self.sizes[at]
@@ -136,6 +148,7 @@ def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _encoder.cache_clear()  # this worker has tokenized its texts
     counts = np.zeros(0, np.int64)
     for batch in batches:
         if len(batch):
@@ -146,18 +159,24 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["id", "n"])
 
 
-def _code_texts(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each text's coded ids, with the bit offset of every CHECKPOINT-th id."""
+def _code_texts(batches: Iterator[pa.RecordBatch], lengths: np.ndarray, last_keys: list[int]) -> Iterator[pa.RecordBatch]:
+    """Each text's coded ids, with the bit offset of every CHECKPOINT-th id, and its file.
+
+    ``last_keys`` has the last key of every file but the last.  Null keys belong to the first.
+    """
     codes = huffman.canonical_codes(lengths)
     for batch in batches:
         for first, column in slices(batch.column("ids")):
             ids, starts = _joined(column)
             payload, byte_starts, bits = huffman.encode(ids, starts, lengths, codes)
             offsets = [bits[a:b:huffman.CHECKPOINT] - 8 * c for a, b, c in zip(starts[:-1], starts[1:], byte_starts)]
+            keys = batch.column("key").slice(first, len(column))
+            least = np.iinfo(np.int64).min
+            file = np.searchsorted(np.array(last_keys, np.int64), pc.fill_null(keys, least).to_numpy(), "left")
             yield pa.record_batch([
-                batch.column("key").slice(first, len(column)), pa.array(np.diff(starts)), pa.array(offsets, pa.list_(pa.int64())),
+                pa.array(file, pa.int32()), keys, pa.array(np.diff(starts)), pa.array(offsets, pa.list_(pa.int64())),
                 pa.array([payload[a:b] for a, b in zip(byte_starts[:-1], byte_starts[1:])], pa.binary()),
-            ], names=["key", "n_tokens", "bits", "payload"])
+            ], names=["file", "key", "n_tokens", "bits", "payload"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,8 +232,11 @@ def write_token_files(docs: DataFrame, path: str, definition: str, key: str = "d
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{path}/code")
 
     files = max(1, math.ceil(int((by_id * lengths).sum()) / 8 / FILE_BYTES))
-    coded = tokenized.mapInArrow(lambda b: _code_texts(b, lengths), _CODED)
-    coded.repartitionByRange(files, "key").sortWithinPartitions("key").mapInArrow(_blocks, _BLOCKS).write.option(
+    # One key for each border between files.
+    borders = [i / files for i in range(1, files)]
+    last_keys = tokenized.agg(F.percentile_approx("key", borders, 100 * files)).first()[0] if borders else []
+    coded = tokenized.mapInArrow(lambda b: _code_texts(b, lengths, last_keys or []), _CODED)
+    coded.repartitionById(files, "file").drop("file").sortWithinPartitions("key").mapInArrow(_blocks, _BLOCKS).write.option(
         "compression", "none").parquet(f"{path}/blocks")
 
 
