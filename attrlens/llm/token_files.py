@@ -240,8 +240,11 @@ def write_token_files(docs: DataFrame, path: str, definition: str, key: str = "d
         "compression", "none").parquet(f"{path}/blocks")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text: key, ``start`` (ids of all texts before it), ``n_tokens`` and its ``ids``."""
+def read_token_files(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
+    """One row per text: key, ``start`` (ids of all texts before it), ``n_tokens`` and its ``ids``.
+
+    With ``checksums``, ``ids_crc32`` of the ids as little-endian 32-bit integers stands in place of the ids.
+    """
     ship_package(spark)
     lengths = np.frombuffer(spark.read.schema("lengths binary").parquet(f"{path}/code").first()[0], np.uint8)
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
@@ -262,12 +265,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 run_sizes[np.cumsum(runs) - 1] = n - (runs - 1) * huffman.CHECKPOINT
                 ids = huffman.decode(payload.as_py(), offsets.values.to_numpy(), run_sizes, decoder)
                 ends = np.cumsum(n)
-                yield pa.record_batch([
-                    keys.values, pa.array(starts[file.as_py()] + before.as_py() + ends - n), pa.array(n),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids.astype(np.int32))),
-                ], names=["key", "start", "n_tokens", "ids"])
+                if checksums:
+                    stored = memoryview(ids.astype("<u4")).cast("B")
+                    last = pa.array([zlib.crc32(stored[4 * (end - size) : 4 * end]) for end, size in zip(ends, n)], pa.int64())
+                else:
+                    last = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids.astype(np.int32)))
+                start = pa.array(starts[file.as_py()] + before.as_py() + ends - n)
+                yield pa.record_batch([keys.values, start, pa.array(n), last], names=["key", "start", "n_tokens", column.split()[0]])
 
-    return blocks.mapInArrow(texts, "key long, start long, n_tokens long, ids array<int>")
+    column = "ids_crc32 long" if checksums else "ids array<int>"
+    return blocks.mapInArrow(texts, f"key long, start long, n_tokens long, {column}")
 
 
 def token_digest(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
@@ -280,8 +287,4 @@ def token_digest(spark: SparkSession, folder: str, tokenizer: str | None = None)
     path = fresh_dir(spark, "tokens")
     write_token_files(table(spark, folder, "documents").select("doc_id", "text"), path, definition)
 
-    @F.arrow_udf("long")
-    def crc32(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(i.values.to_numpy().astype("<u4")) for i in ids], pa.int64())
-
-    return read_token_files(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, checksums=True).withColumnRenamed("key", "doc_id")
