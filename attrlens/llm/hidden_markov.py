@@ -14,6 +14,8 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -214,27 +216,52 @@ def _pass_over(texts: DataFrame, model: Model) -> np.ndarray:
     return total
 
 
-def _tail_counts(texts: DataFrame, model: Model, end: int) -> DataFrame:
-    """Expected count of every tail word in each state, over all texts: (word, states), by the word's hash."""
+def _packed(counts: np.ndarray) -> np.ndarray:
+    """Each row's shares of at most 8 states in one 64-bit integer, a byte for each state in 255ths."""
+    shares = np.zeros((len(counts), 8), np.uint8)
+    shares[:, : counts.shape[1]] = np.rint(255 * counts / np.maximum(counts.sum(1, keepdims=True), 1e-30))
+    return shares.view("<i8").ravel()
+
+
+def _unpacked(packed: np.ndarray, states: int) -> np.ndarray:
+    """What ``_packed`` wrote, adding up to one in each row."""
+    shares = packed.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :states].astype(np.float64)
+    return shares / np.maximum(shares.sum(1, keepdims=True), 1)
+
+
+def _state_bytes(packed: str, states: int) -> list[Column]:
+    return [F.shiftright(packed, 8 * k).bitwiseAND(F.lit(255)) for k in range(states)]
+
+
+def _tail_words(texts: DataFrame, model: Model, end: int) -> DataFrame:
+    """Every tail word of the texts: its hash, symbol, count and packed chances of the states that it was seen in."""
     states = len(model.start)
     sent = texts.sparkSession.sparkContext.broadcast(model)
-    names = [f"s{k}" for k in range(states)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 1024) for b in batches for i in range(0, len(b), 1024)):
-            windows, first = _windows(_symbols(batch.column("symbols")))
-            shares = []
+            joined = _symbols(batch.column("symbols"))
+            windows, first = _windows(joined)
+            chances = [np.zeros((0, states), np.float32)]
             for j in range(0, len(windows), 2048):
                 some = windows[j : j + 2048]
-                shares.append(forward_backward(sent.value, some, first[j : j + 2048])[1][_is_tail(np.concatenate(some), end)])
-            words, place = np.unique(batch.column("words").flatten().to_numpy(), return_inverse=True)
-            place = place[_places(batch.column("slots"), pc.list_value_length(batch.column("words")).to_numpy())]
-            sums = [np.bincount(place, s, len(words)).astype(np.float32) for s in np.concatenate(shares).T]
-            yield pa.record_batch([pa.array(words, pa.int64()), *map(pa.array, sums)], names=["word", *names])
-
-    hashed = texts.select("symbols", "slots", F.transform(F.map_keys("rare"), lambda w: F.xxhash64(w)).alias("words"))
-    partial = hashed.mapInArrow(count, ", ".join(["word long", *(f"{c} float" for c in names)]))
-    return partial.groupBy("word").agg(F.array(*(F.sum(c).cast("float") for c in names)).alias("states"))
+                chances.append(forward_backward(sent.value, some, first[j : j + 2048])[1][_is_tail(np.concatenate(some), end)])
+            symbols = np.concatenate([*joined, np.zeros(0, np.uint16)])
+            words, seen, place = np.unique(batch.column("rare").flatten().to_numpy(), return_index=True, return_inverse=True)
+            slots = _places(batch.column("slots"), pc.list_value_length(batch.column("rare")).to_numpy())
+            symbol = np.zeros(len(words), np.int32)
+            symbol[place[slots]] = symbols[_is_tail(symbols, end)] - (end - TAIL_SYMBOLS)
+            sums = np.stack([np.bincount(place[slots], s, len(words)) for s in np.concatenate(chances).T], 1)
+            yield pa.record_batch([pa.array(words, pa.int64()), pa.array(symbol), pa.array(np.bincount(place[slots], minlength=len(words))),
+                                   pa.array(_packed(sums))], names=["word", "symbol", "n", "states"])
+
+    partial = texts.select("symbols", "slots", "rare").mapInArrow(count, "word long, symbol int, n long, states long")
+    # Few words repeat within a task, so their short rows are dealt out before they are added up.
+    sums = [F.sum(F.col("n") * b).alias(f"s{k}") for k, b in enumerate(_state_bytes("states", states))]
+    added = partial.repartition("word").groupBy("word").agg(F.first("symbol").alias("symbol"), F.sum("n").alias("n"), *sums)
+    total = reduce(add, (F.col(f"s{k}") for k in range(states)))
+    shares = [F.shiftleft(F.round(255 * F.col(f"s{k}") / total).cast("long"), 8 * k) for k in range(states)]
+    return added.select("word", "symbol", "n", reduce(Column.bitwiseOR, shares).alias("states"))
 
 
 def _is_tail(symbols: np.ndarray, end: int) -> np.ndarray:
@@ -282,6 +309,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     Words stand between blanks, with A-Z in lower case.  Null and empty texts
     are an end alone.  Repeated keys stay separate rows.  Without training
     texts every token is unknown, and both scores are those of an empty count.
+    Very long texts are scored whole.  ``states`` is 8 at most.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -326,62 +354,67 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
                 base_sum.append(base[own].sum())
                 tail_sum.append(tail_total[ends].sum())
                 n_known.append(len(own) - (n_texts == 0))
-                times = Counter(tail)
-                slot_of = {w: i for i, w in enumerate(times)}
-                rare.append(list(times.items()))
+                slot_of = {w: i for i, w in enumerate(dict.fromkeys(tail))}
+                rare.append(list(slot_of))
                 slots.append(np.array([slot_of[w] for w in tail], np.int32).tobytes())
             kept = [batch.column("key"), batch.column("held_out"), pa.array([len(s) // 2 for s in symbols], pa.int64())]
             yield pa.record_batch([*kept, pa.array(symbols, pa.binary()), pa.array(base_sum), pa.array(tail_sum), pa.array(n_known, pa.int64()),
-                                   pa.array(rare, pa.map_(pa.binary(), pa.int32())), pa.array(slots, pa.binary())],
+                                   pa.array(rare, pa.list_(pa.binary())), pa.array(slots, pa.binary())],
                                   names=["key", "held_out", "n_tokens", "symbols", "own_base", "tail_total", "own_known", "rare", "slots"])
 
     key_type = docs.schema[key].dataType.simpleString()
     coded = source.mapInArrow(encode, f"key {key_type}, held_out boolean, n_tokens long, symbols binary, own_base double, "
-                                      "tail_total double, own_known long, rare map<binary,int>, slots binary")
-    coded = stage(coded.withColumn("row", F.monotonically_increasing_id()), "coded-texts")
+                                      "tail_total double, own_known long, rare array<binary>, slots binary")
+    # From here on a rare word is its hash.
+    coded = stage(coded.withColumns({"row": F.monotonically_increasing_id(), "rare": F.transform("rare", lambda w: F.xxhash64(w))}), "coded-texts")
 
     training = coded.where(~F.col("held_out"))
     model = train(training.select("row", "symbols"), shares, states, passes)
-    tail_words = stage(counts.select(F.xxhash64("word").alias("word"), "symbol", "n").join(_tail_counts(training, model, end), "word"), "tail-words")
+    tail_words = stage(_tail_words(training, model, end), "tail-words")
     # How many tokens of each tail symbol every state has, as a share.
     held = np.zeros((TAIL_SYMBOLS, states))
-    for symbol, *sums in tail_words.groupBy("symbol").agg(*(F.sum(F.get("states", F.lit(k)).cast("double")) for k in range(states))).collect():
+    in_states = _state_bytes("states", states)
+    for symbol, *sums in tail_words.groupBy("symbol").agg(*(F.sum(F.col("n") * b / reduce(add, in_states)) for b in in_states)).collect():
         held[symbol] = sums
     held = np.maximum(held / np.maximum(held.sum(1, keepdims=True), 1e-30), 1e-30)
     sent = spark.sparkContext.broadcast((model, held))
 
-    # Each text's rare words.  None of these is frequent enough to crowd a task.
-    asked = coded.select("row", F.posexplode("rare").alias("slot", "word", "times")).withColumn("word", F.xxhash64("word"))
-    rare = asked.join(tail_words, "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_base"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
-        F.collect_list(F.when(F.col("n").isNotNull(), F.struct("slot", "symbol", "n", "states"))).alias("own"))
+    # Each text's rare words that training texts have.  None of these is frequent enough to crowd a task.
+    asked = coded.select("row", F.posexplode("rare").alias("slot", "word"))
+    found = asked.join(tail_words.select("word", "n", "states"), "word").groupBy("row").agg(
+        F.collect_list(F.struct("slot", "n", "states")).alias("found"))
 
-    @F.arrow_udf("double")
-    def likelihood(column: pa.Array, slots: pa.Array, sizes: pa.Array, own: pa.Array) -> pa.Array:
-        """A tail word's factor is its share of the symbol in a state, over its share in all states."""
+    @F.arrow_udf("path double, rare_base double, rare_known long")
+    def likelihood(column: pa.Array, slots: pa.Array, sizes: pa.Array, found: pa.Array) -> pa.Array:
+        """By the model, with each rare word's factor: its share of the symbol in a state, over its share in all states."""
         model, held = sent.value
         texts, sizes = _symbols(column), sizes.to_numpy().astype(np.int64)
-        words = own.flatten()
-        slot, symbol, n = (words.field(c).to_numpy() for c in ("slot", "symbol", "n"))
-        counted = words.field("states").flatten().to_numpy().reshape(-1, states)
-        # The first row is for tokens that aren't tail words.
-        factors = np.ones((1 + sizes.sum(), states))
-        at = 1 + slot + np.repeat(np.cumsum(sizes) - sizes, pc.fill_null(pc.list_value_length(own), 0).to_numpy())
-        factors[at] = (counted / held[symbol] + SMOOTHING) / (n[:, None] + SMOOTHING)
         joined = np.concatenate([*texts, np.zeros(0, np.uint16)])
+        tail, place = _is_tail(joined, end), _places(slots, sizes)
+        symbol, n, factors = np.zeros(sizes.sum(), np.int64), np.zeros(sizes.sum(), np.int64), np.ones((1 + sizes.sum(), states))
+        symbol[place] = joined[tail] - (end - TAIL_SYMBOLS)
+        slot, seen, packed = (found.flatten().field(c).to_numpy() for c in ("slot", "n", "states"))
+        at = slot + np.repeat(np.cumsum(sizes) - sizes, pc.fill_null(pc.list_value_length(found), 0).to_numpy())
+        n[at] = seen
+        # The first row is for tokens that aren't rare.
+        factors[1 + at] = (seen[:, None] * _unpacked(packed, states) / held[symbol[at]] + SMOOTHING) / (seen[:, None] + SMOOTHING)
         factor = np.zeros(len(joined), np.int64)
-        factor[_is_tail(joined, end)] = 1 + _places(slots, sizes)
-        return pa.array(log10_likelihood(model, texts, factors, factor))
+        factor[tail] = 1 + place
+        text = np.repeat(np.arange(len(texts)), pc.binary_length(slots).to_numpy() // 4)
+        return pa.StructArray.from_arrays([
+            pa.array(log10_likelihood(model, texts, factors, factor)),
+            pa.array(np.bincount(text, np.log10(n[place] + SMOOTHING), len(texts))),
+            pa.array(np.bincount(text, n[place] > 0, len(texts)).astype(np.int64)),
+        ], names=["path", "rare_base", "rare_known"])
 
-    rare_base = F.coalesce("rare_base", F.lit(0.0))
     each = float(np.log10(n_train + SMOOTHING * (n_distinct + 1)))
-    scored = coded.join(rare, "row", "left").withColumn("path", likelihood("symbols", "slots", F.size("rare"), "own"))
+    texts = coded.withColumn("n_rare", F.size("rare")).drop("rare")
+    scored = texts.join(found, "row", "left").withColumn("by", likelihood("symbols", "slots", "n_rare", "found"))
     return scored.select(
-        F.col("key").alias(key), "held_out", "n_tokens", (F.col("own_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.col("key").alias(key), "held_out", "n_tokens", (F.col("own_known") + F.col("by.rare_known")).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("own_base") + rare_base - F.col("n_tokens") * each).alias("base_score"),
-        (F.col("path") + rare_base - F.col("tail_total")).alias("score"))
+        (F.col("own_base") + F.col("by.rare_base") - F.col("n_tokens") * each).alias("base_score"),
+        (F.col("by.path") + F.col("by.rare_base") - F.col("tail_total")).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
