@@ -41,9 +41,19 @@ FOLDS, HELD_OUT_FOLD = 10, 0
 SEED = 97
 
 
-def _tokens(text: pa.Scalar) -> list[bytes]:
-    """Words between blanks, A-Z in lower case."""
-    return text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words between blanks, A-Z in lower case, of all texts; and each word's text."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, text = lists.flatten(), np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
+    # Blanks at either end of a text leave an empty word.
+    kept = pc.greater(pc.binary_length(words), 0)
+    return words.filter(kept).cast(pa.binary()), text[kept.to_numpy(zero_copy_only=False)]
+
+
+def _joined_bytes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """One binary for each run of ``values``, of so many values."""
+    ends = np.concatenate([[0], np.cumsum(sizes * values.itemsize)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
 
 
 def _tail_symbol(word: bytes) -> int:
@@ -57,8 +67,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     counts: Counter = Counter()
     for batch in batches:
-        for text in batch.column(0):
-            counts.update(_tokens(text))
+        for _, texts in slices(batch.column(0)):
+            found = _words(texts)[0].value_counts()
+            for word, n in zip(found.field("values").to_numpy(zero_copy_only=False), found.field("counts").to_numpy().tolist()):
+                counts[word] += n
             if len(counts) > COUNTED_AT_ONCE:
                 yield handed_on()
                 counts.clear()
@@ -341,26 +353,28 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         known, frequent_words = shared.value, len(shared.value)
         # In short runs, since words take many times the memory of their text.
         for batch in (b.slice(first, len(some)) for b in batches for first, some in slices(b.column("text"))):
-            symbols, base_sum, tail_sum, n_known, rare, slots = [], [], [], [], [], []
-            for text in batch.column("text"):
-                tokens = _tokens(text)
-                coded = [known.get(w, -1) for w in tokens]
-                tail = [w for w, s in zip(tokens, coded) if s < 0]
-                coded = np.array(coded + [end], np.int64)
-                ends = np.array([_tail_symbol(w) for w in tail], np.int64)
-                coded[coded < 0] = ends + frequent_words
-                own = coded[(coded < frequent_words) | (coded == end)]
-                symbols.append(coded.astype(np.uint16).tobytes())
-                base_sum.append(base[own].sum())
-                tail_sum.append(tail_total[ends].sum())
-                n_known.append(len(own) - (n_texts == 0))
-                slot_of = {w: i for i, w in enumerate(dict.fromkeys(tail))}
-                rare.append(list(slot_of))
-                slots.append(np.array([slot_of[w] for w in tail], np.int32).tobytes())
-            kept = [batch.column("key"), batch.column("held_out"), pa.array([len(s) // 2 for s in symbols], pa.int64())]
-            yield pa.record_batch([*kept, pa.array(symbols, pa.binary()), pa.array(base_sum), pa.array(tail_sum), pa.array(n_known, pa.int64()),
-                                   pa.array(rare, pa.list_(pa.binary())), pa.array(slots, pa.binary())],
-                                  names=["key", "held_out", "n_tokens", "symbols", "own_base", "tail_total", "own_known", "rare", "slots"])
+            words, text = _words(batch.column("text"))
+            words, per_text = words.dictionary_encode(), lambda some, weights=None: np.bincount(some, weights, len(batch))
+            distinct, index = words.dictionary, words.indices.to_numpy()
+            symbol_of_word = np.array([known.get(w, -1) for w in distinct.to_numpy(zero_copy_only=False)], np.int64)
+            is_rare = symbol_of_word < 0
+            symbol_of_word[is_rare] = [frequent_words + _tail_symbol(w) for w in distinct.filter(pa.array(is_rare)).to_numpy(zero_copy_only=False)]
+            coded, tail = symbol_of_word[index], is_rare[index]
+            n_tokens = per_text(text) + 1
+            symbols = np.full(n_tokens.sum(), end, np.uint16)
+            symbols[np.arange(len(coded)) + text] = coded
+            # Each text's distinct rare words, and which of them each of its rare tokens is.
+            kinds = max(len(distinct), 1)
+            pairs, place = np.unique(text[tail] * kinds + index[tail], return_inverse=True)
+            starts = np.concatenate([[0], np.cumsum(per_text(pairs // kinds))])
+            yield pa.record_batch([
+                batch.column("key"), batch.column("held_out"), pa.array(n_tokens), _joined_bytes(symbols, n_tokens),
+                pa.array(per_text(text[~tail], base[coded[~tail]]) + base[end]),
+                pa.array(per_text(text[tail], tail_total[coded[tail] - frequent_words])),
+                pa.array(per_text(text[~tail]) + int(n_texts > 0)),
+                pa.ListArray.from_arrays(pa.array(starts, pa.int32()), distinct.take(pa.array(pairs % kinds))),
+                _joined_bytes((place - starts[text[tail]]).astype(np.int32), per_text(text[tail])),
+            ], names=["key", "held_out", "n_tokens", "symbols", "own_base", "tail_total", "own_known", "rare", "slots"])
 
     key_type = docs.schema[key].dataType.simpleString()
     coded = source.mapInArrow(encode, f"key {key_type}, held_out boolean, n_tokens long, symbols binary, own_base double, "
