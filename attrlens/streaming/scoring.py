@@ -2,10 +2,12 @@
 
 Rows of the image-file table are read as a file stream.  Each micro-batch
 keeps the usable PNG files, runs them through the fused decode, crop,
-resize and network stage with broadcast weights, and appends the scores to a
-Parquet sink.  The file source's checkpoint records which table files were
-consumed and the file sink commits each batch once, so a restart or a rerun
-scores only files added since the last run.
+resize and network stage with broadcast weights, and merges the scores into a
+table keyed by path.  An image that arrives again, changed, replaces its row;
+of several deliveries the last modified one counts, in whatever order they
+arrive.  The file source's checkpoint records which table files were
+consumed, so a restart or a rerun scores only files added since the last run,
+and a batch that runs twice leaves the same rows.
 """
 
 from __future__ import annotations
@@ -30,15 +32,18 @@ def start(spark: SparkSession, folder: str, pattern: str, weights: dict[str, np.
     files = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
              .option("pathGlobFilter", pattern).parquet(folder)
              .select("path", "lot", "modified_at", "length", "content"))
-    # A table file may be one large row group; hash-spread its rows over all task slots.
-    cat = image_ops.catalog(files).select("path", "lot", "filename", "content") \
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-    scored = scoring.score_images(cat, weights, batch_size, spread_rows=False).select(*SCORE_COLUMNS)
-    writer = (scored.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", sink))
+
+    def score(batch: DataFrame, number: int) -> None:
+        # A table file may be one large row group; hash-spread its rows over all task slots.
+        cat = image_ops.catalog(batch).select("path", "lot", "filename", "modified_at", "content") \
+            .repartition(spark.sparkContext.defaultParallelism, "path")
+        scored = scoring.score_images(cat, weights, batch_size, spread_rows=False).select(*SCORE_COLUMNS, "modified_at")
+        store.upsert_latest(spark, sink, scored, ["path"], ["modified_at"])
+
+    writer = files.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink)
+def read_sink(spark: SparkSession, sink: str) -> DataFrame | None:
+    return store.read(spark, sink)
