@@ -3,12 +3,11 @@
 Teams that keep images, annotations, sidecars and code maps as plain files
 run this job once per delivery; every query of the library then reads the
 tables it wrote.  Each table is written by one Spark job straight from the
-file sources, so file contents never pass through the driver.
+folders, so file contents never pass through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from attrlens.sources import folders, tables
@@ -31,8 +30,7 @@ def ingest_folders(spark: SparkSession, raw_root: str, out: str, data: str = "da
     }
     try:
         frames["sidecar_files"] = folders.scan_sidecars(spark, f"{base}/{truth}")
-        frames["sidecar_files"].schema
-    except AnalysisException:
+    except FileNotFoundError:
         frames["sidecar_files"] = spark.createDataFrame([], "path string, body string")
     counts = {}
     for name, df in frames.items():

@@ -8,53 +8,101 @@ reader returns the layout of the matching stored table (see
 the folder read (``data/<lot>/...``), so every operator runs on raw folders
 exactly as on the tables.
 
-Listing and reading use Spark's file sources, ``binaryFile`` for images and
-whole-file ``text`` for the small CSVs, so files are listed in parallel for
-large folders and read by the executors; nothing passes through the driver.
+The driver lists the lots only.  Tasks walk one lot each and return its files'
+names and sizes, which are dealt to all tasks again to read the contents, so
+neither file lists nor files pass through the driver.
 """
 
 from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Callable, Sequence
-from urllib.parse import urlparse
+from collections.abc import Callable, Iterator, Sequence
+from fnmatch import fnmatchcase
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrlens.functions import paths
+from attrlens.session import ship_package
 
 log = logging.getLogger(__name__)
 
-_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
+_LISTED = "path string, modified_at timestamp, length long"
+# Files that one task lists at once, and bytes of contents that it returns at once.
+_LISTED_ROWS, _READ_BYTES = 10_000, 32 << 20
 
 
-def _folder_path(folder: str) -> str:
-    """Path part of a folder (no scheme, authority or trailing '/'), as Spark's file sources report it."""
-    parsed = urlparse(folder)
-    if parsed.scheme and len(parsed.scheme) > 1:
-        return parsed.path.rstrip("/")
-    return os.path.abspath(folder).rstrip("/")
+def _open(folder: str) -> tuple[FileSystem, str]:
+    """The file system of a folder (a local path or a URI that Arrow knows), and the folder's path in it."""
+    store, path = FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else os.path.abspath(folder))
+    return store, path.rstrip("/")
 
 
-def _uri_decoded(uri: Column) -> Column:
-    """A file URI as plain text: '%xx' escapes decoded, a literal '+' kept."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _rows(files: list[FileInfo], root: str) -> pa.RecordBatch:
+    """Listed files, with paths written as '<name of root>/<rest>'."""
+    above = len(os.path.dirname(root).rstrip("/")) + 1
+    return pa.record_batch([
+        pa.array([f.path[above:] for f in files], pa.string()),
+        pa.array([f.mtime_ns // 1_000 for f in files], pa.timestamp("us", "UTC")),
+        pa.array([f.size for f in files], pa.int64())], names=["path", "modified_at", "length"])
 
 
-def relative_path(location: Column, folder: str) -> Column:
-    """``location`` (a file URI or path under ``folder``) rewritten as '<folder name>/<rest>'.
+def list_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """Every file below ``folder`` whose name matches the glob ``pattern``: path, modified_at, length.
 
-    Null for files outside ``folder``.
+    The driver lists ``folder`` itself; tasks walk its subfolders, one each.
+    Empty files and names that start with '_' or '.' count like all others.
+    A missing folder raises FileNotFoundError.
     """
-    base = _folder_path(folder)
-    bare = F.regexp_replace(location, _SCHEME, "")
-    rest = F.substr(bare, F.lit(len(base) + 2))
-    inside = bare.startswith(base + "/")
-    return F.when(inside, F.concat(F.lit(os.path.basename(base) + "/"), rest))
+    ship_package(spark)
+    store, root = _open(folder)
+    top = store.get_file_info(FileSelector(root))
+    matches = lambda f: f.type == FileType.File and (pattern is None or fnmatchcase(f.base_name, pattern))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _open(folder)
+        for batch in batches:
+            for name in batch.column("name").to_pylist():
+                waiting, found = [f"{root}/{name}"], []
+                while waiting:
+                    for entry in store.get_file_info(FileSelector(waiting.pop())):
+                        if entry.type == FileType.Directory:
+                            waiting.append(entry.path)
+                        elif matches(entry):
+                            found.append(entry)
+                    while len(found) >= _LISTED_ROWS or (found and not waiting):
+                        yield _rows(found[:_LISTED_ROWS], root)
+                        found = found[_LISTED_ROWS:]
+
+    lots = [(f.base_name,) for f in top if f.type == FileType.Directory]
+    direct = [tuple(r.values()) for r in _rows([f for f in top if matches(f)], root).to_pylist()]
+    below = spark.createDataFrame(lots, "name string").repartition(max(1, len(lots))).mapInArrow(walk, _LISTED)
+    return below.unionByName(spark.createDataFrame(direct, _LISTED)) if direct else below
+
+
+def with_content(files: DataFrame, folder: str) -> DataFrame:
+    """Adds the ``content`` of files that ``list_files`` found in ``folder``."""
+    schema = T.StructType([*files.schema.fields, T.StructField("content", T.BinaryType())])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _open(folder)
+        above = os.path.dirname(root).rstrip("/")
+        for batch in batches:
+            start, size, contents = 0, 0, []
+            for i, path in enumerate(batch.column("path").to_pylist(), 1):
+                with store.open_input_stream(f"{above}/{path}") as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _READ_BYTES or i == len(batch):
+                    yield batch.slice(start, i - start).append_column("content", pa.array(contents, pa.binary()))
+                    start, size, contents = i, 0, []
+
+    # One lot may hold most files, so only their names are dealt out anew.
+    return files.repartition("path").mapInArrow(read, schema)
 
 
 def _lot_files(rel: DataFrame, recursive: bool) -> DataFrame:
@@ -64,67 +112,8 @@ def _lot_files(rel: DataFrame, recursive: bool) -> DataFrame:
     return rel.where(keep).withColumn("lot", paths.path_segment(F.col("path"), 2))
 
 
-def _is_skipped_name(name: str) -> bool:
-    return name.startswith(("_", "."))
-
-
-def skipped_files(spark: SparkSession, folder: str, pattern: str | None = None) -> list[tuple[str, int, int]]:
-    """(uri, length, modification millis) of the files under ``folder`` that Spark's file sources skip.
-
-    Those sources ignore names starting with '_' or '.' and produce no row
-    for empty files; image lots hold both.  The listing goes through the
-    Hadoop file system of ``folder`` (metadata only, like Spark's own file
-    index) and keeps just those files.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    glob = jvm.org.apache.hadoop.fs.GlobPattern(pattern) if pattern else None
-    found = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if (_is_skipped_name(name) or st.getLen() == 0) and (glob is None or glob.matches(name)):
-            found.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    return found
-
-
-def _read_local(batches):
-    """Contents of listed files by their local path (local or shared-mount file systems)."""
-    import pyarrow as pa
-
-    for batch in batches:
-        out = []
-        for uri, length in zip(batch.column("uri").to_pylist(), batch.column("length").to_pylist()):
-            if length == 0:
-                out.append(b"")
-                continue
-            parsed = urlparse(uri)
-            if parsed.scheme not in ("", "file"):
-                raise NotImplementedError(f"cannot read {uri}: hidden names are read from local or mounted paths")
-            with open(parsed.path, "rb") as fh:
-                out.append(fh.read())
-        yield batch.append_column("content", pa.array(out, pa.binary()))
-
-
-def _skipped_frame(spark: SparkSession, folder: str, pattern: str | None, with_content: bool) -> DataFrame:
-    rows = skipped_files(spark, folder, pattern)
-    listed = spark.createDataFrame(rows, "uri string, length bigint, millis bigint")
-    if with_content:
-        schema = T.StructType(listed.schema.fields + [T.StructField("content", T.BinaryType())])
-        listed = listed.repartition(max(1, min(len(rows) // 64, spark.sparkContext.defaultParallelism))) \
-            .mapInArrow(_read_local, schema)
-    return listed.select(
-        relative_path(F.col("uri"), folder).alias("path"),
-        F.timestamp_millis("millis").alias("modified_at"),
-        "length",
-        *(["content"] if with_content else []),
-    )
-
-
 def scan_images(spark: SparkSession, folder: str, recursive: bool = True, pattern: str | None = None,
-                with_content: bool = True, include_skipped: bool = True) -> DataFrame:
+                content: bool = True) -> DataFrame:
     """Files of every lot under ``folder`` in the image-file layout: path, lot, modified_at, length[, content].
 
     ``recursive`` also lists files in subfolders of a lot (as the Spark
@@ -132,45 +121,20 @@ def scan_images(spark: SparkSession, folder: str, recursive: bool = True, patter
     ``pattern`` is a file-name glob applied while listing, for example
     ``*.[pP][nN][gG]``, so other files are never read; without one every
     file is listed except annotation CSVs.  ``content`` is read only when
-    asked for.  Files are read by Spark's ``binaryFile`` source; with
-    ``include_skipped`` the empty files and '_' or '.' names it leaves out
-    are added from a metadata listing (see ``skipped_files``).
+    asked for.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(folder)
-    rel = files.select(
-        relative_path(F.col("path"), folder).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "length",
-        *(["content"] if with_content else []),
-    )
-    if include_skipped:
-        rel = rel.unionByName(_skipped_frame(spark, folder, pattern, with_content))
+    files = list_files(spark, folder, pattern)
     if not pattern:
-        rel = rel.where(paths.extension(paths.basename(F.col("path"))) != ".csv")
-    out = _lot_files(rel, recursive)
-    return out.select("path", "lot", "modified_at", "length", *(["content"] if with_content else []))
-
+        files = files.where(paths.extension(paths.basename(F.col("path"))) != ".csv")
+    files = _lot_files(files, recursive)
+    return (with_content(files, folder) if content else files).select(
+        "path", "lot", "modified_at", "length", *(["content"] if content else []))
 
-def scan_texts(spark: SparkSession, folder: str, pattern: str = "*.csv", include_skipped: bool = True) -> DataFrame:
-    """Every file under ``folder`` matching ``pattern`` as one row: path (relative), modified_at, body.
 
-    Bodies are read whole as UTF-8 by Spark's text source; with
-    ``include_skipped`` empty files and '_' or '.' names are added as well.
-    """
-    texts = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
-             .text(folder, wholetext=True))
-    out = texts.select(
-        relative_path(_uri_decoded(F.col("_metadata.file_path")), folder).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
-    )
-    if include_skipped:
-        skipped = _skipped_frame(spark, folder, pattern, True)
-        out = out.unionByName(skipped.select("path", "modified_at", F.col("content").cast("string").alias("body")))
-    return out
+def scan_texts(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Every file under ``folder`` matching ``pattern`` as one row: path (relative), modified_at, body (UTF-8)."""
+    return with_content(list_files(spark, folder, pattern), folder).select(
+        "path", "modified_at", F.col("content").cast("string").alias("body"))
 
 
 def scan_annotations(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
@@ -206,10 +170,7 @@ def union_lots(spark: SparkSession, folders: Sequence[str],
     for rank, folder in enumerate(folders):
         try:
             df = reader(spark, folder)
-            df.schema  # resolves the listing, so a missing folder fails here
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        except FileNotFoundError:
             log.warning("skipping missing folder %s", folder)
             continue
         parts.append(df.withColumn("dir_rank", F.lit(rank)))

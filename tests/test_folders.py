@@ -62,13 +62,26 @@ def test_images_round_trip(spark, raw_root):
     assert got[want_odd]["lot"] == "odd lot"
 
 
+def test_listing_equals_a_plain_walk(spark, raw_root, tmp_path):
+    root = raw_root[0]
+    want = {}
+    for folder, _, names in os.walk(f"{root}/data"):
+        for name in names:
+            full = os.path.join(folder, name)
+            want[os.path.relpath(full, root)] = (os.path.getsize(full), int(os.path.getmtime(full)))
+    for folder in (f"{root}/data", f"file://{root}/data/"):
+        rows = folders.list_files(spark, folder).select("path", "length", F.unix_seconds("modified_at").alias("at")).collect()
+        assert len(rows) == len(want) and {r["path"]: (r["length"], r["at"]) for r in rows} == want
+    assert folders.list_files(spark, str(tmp_path)).count() == 0
+
+
 def test_flat_scan_skips_subfolders_and_pattern_filters_names(spark, raw_root):
     root, images, _, _ = raw_root
     flat = {r["path"] for r in folders.scan_images(spark, f"{root}/data", recursive=False,
-                                                   with_content=False).collect()}
+                                                   content=False).collect()}
     assert flat == {r["path"] for r in images if r["path"].count("/") == 2} | {"data/odd lot/a b+c é%20.png"}
     pngs = {r["path"] for r in folders.scan_images(spark, f"{root}/data", pattern="*.[pP][nN][gG]",
-                                                   with_content=False).collect()}
+                                                   content=False).collect()}
     assert pngs == {r["path"] for r in images if r["path"].lower().endswith(".png")} | {"data/odd lot/a b+c é%20.png"}
 
 
@@ -92,10 +105,17 @@ def test_ingest_then_labels_equal_labels_of_tables(spark, data_root, raw_root, t
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_ingest_without_truth_folder(spark, tmp_path):
+    _write(tmp_path, "data/lot/a.csv", b"glasses,1\n")
+    _write(tmp_path, "code_maps/glasses.csv", b"1,yes\n")
+    counts = ingest.ingest_folders(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert counts == {"image_files": 0, "annotation_files": 1, "code_map_files": 1, "sidecar_files": 0}
+
+
 def test_union_lots_keeps_duplicates_and_skips_missing(spark, raw_root):
     root, images, _, _ = raw_root
     df = folders.union_lots(spark, [f"{root}/data", f"{root}/absent", f"{root}/data"],
-                            lambda s, p: folders.scan_images(s, p, with_content=False))
+                            lambda s, p: folders.scan_images(s, p, content=False))
     ranks = {r["dir_rank"]: r["n"] for r in df.groupBy("dir_rank").agg(F.count("*").alias("n")).collect()}
     assert ranks == {0: len(images) + 1, 2: len(images) + 1}
     with pytest.raises(FileNotFoundError):
@@ -105,7 +125,7 @@ def test_union_lots_keeps_duplicates_and_skips_missing(spark, raw_root):
 def test_list_lots_counts_files(spark, raw_root):
     root, images, _, _ = raw_root
     lots = {r["lot"]: r["n_files"] for r in folders.list_lots(
-        folders.scan_images(spark, f"{root}/data", with_content=False)).collect()}
+        folders.scan_images(spark, f"{root}/data", content=False)).collect()}
     want = {}
     for r in images:
         want[r["lot"]] = want.get(r["lot"], 0) + 1
