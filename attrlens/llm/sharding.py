@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrlens.llm.common import table, without
+from attrlens.llm.common import stage, table, without
 from attrlens.session import fresh_dir
 
 SHARDS = 16
-# Text bytes of one bucket; a task holds one bucket at a time.
+# Text bytes of one bucket, about; a task holds about four buckets.
 BUCKET_BYTES = 8 << 20
 SEED = 20_011
 
@@ -22,8 +22,27 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
+def _ordered(docs: DataFrame, seed: int, most_bytes: int, text: str) -> DataFrame:
+    """(_order, _row): every row with a seeded hash of all its columns (maps aside).
+
+    Equal rows have equal hashes, which would put them all into one bucket.
+    Where they take more than ``most_bytes``, they are counted instead of moved,
+    and each copy's number is hashed too.
+    """
+    columns = [F.col(f"`{name}`") for name in docs.columns]
+    hashed = F.xxhash64(F.lit(seed), *(F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind))
+    rows = docs.select(hashed.alias("_order"), F.struct(*columns).alias("_row"))
+    # Each stands for over `most_bytes` of text, so there are fewer of them than buckets.
+    many = docs.select(hashed.alias("_order"), text_size(F.col(f"`{text}`")).alias("n")).groupBy("_order").agg(
+        F.sum("n").alias("n")).where(F.col("n") > most_bytes).select("_order")
+    many = F.broadcast(stage(many, "repeated-rows"))
+    copies = rows.join(many, "_order", "left_semi").groupBy("_order", "_row").agg(F.count(F.lit(1)).alias("n")).select(
+        "_order", "_row", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy"))
+    return rows.join(many, "_order", "left_anti").unionByName(copies.select(F.xxhash64("_order", "copy").alias("_order"), "_row"))
+
+
 def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
-                        bucket_bytes: int = BUCKET_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
+                        bucket_bytes: int = BUCKET_BYTES, text: str = "text") -> DataFrame:
     """Every row of ``docs`` with its ``shard`` and its ``slot`` there, in seeded random order.
 
     The first pass scatters rows by a seeded hash into buckets of about
@@ -32,15 +51,15 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
     is cut into ``shards`` runs whose row counts differ by one at most; slots
     count from 0 without gaps.
 
-    Null keys and texts are hashed like values, repeated rows stay, an empty
+    Nulls are hashed like values; repeated rows stay and spread over buckets,
+    however many there are; a text longer than a bucket fills one; an empty
     table gives an empty result, and columns named shard or slot are replaced.
     """
     docs = without(docs, "shard", "slot")
     rows, size = docs.agg(F.count(F.lit(1)), F.sum(text_size(F.col(text)))).first()
     buckets = max(1, math.ceil((size or 0) / bucket_bytes))
-    order = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
-    scattered = docs.select(F.pmod(order, F.lit(buckets)).alias("_bucket"),
-                            F.struct(order.alias("order"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).alias("_row"))
+    scattered = _ordered(docs, seed, bucket_bytes, text).select(
+        F.pmod("_order", F.lit(buckets)).alias("_bucket"), F.struct(F.col("_order").alias("order"), F.col("_row").alias("row")).alias("_row"))
 
     counts = scattered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

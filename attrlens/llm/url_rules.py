@@ -31,12 +31,12 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
-def _expressions(host: Column, path: Column, lengths: list[int]) -> Column:
-    """Every host suffix at a label border, joined to the path prefixes of the given lengths."""
+def _expressions(host: Column, path: Column, most_labels: int, lengths: list[int]) -> Column:
+    """Every host suffix of up to ``most_labels`` labels, joined to the path prefixes of the given lengths."""
     prefixes = F.transform(
         F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.length(path)), lambda n: F.left(path, n))
     suffixes = let(F.split(host, r"\."), lambda labels: F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - (most_labels - 1)), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
     return F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat(s, p))))
 
 
@@ -50,7 +50,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
 
     Each distinct host and path is looked up once, so a url that fills a third
     of the table costs one lookup.  Null urls and urls without ``://`` have an
-    empty host and path; columns of ``pages`` that share an added name are
+    empty host and path; a host may have any number of labels, of which only as
+    many as a rule has are looked up; an empty table gives an empty result, and
+    without rules every url is allowed.  Columns of ``pages`` that share an added name are
     replaced; repeated rows stay.
     """
     rule = F.concat(F.col("host"), F.col("path"))
@@ -58,14 +60,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     known = rules.where("host is not null and path is not null").select(
         rule.alias("_rule"), digest.alias("_digest"), F.left(digest, F.lit(PREFIX_DIGITS)).alias("_prefix"),
         F.length("host").alias("_host_length"), (F.col("verdict") == "block").alias("_block"))
-    # No more values than the longest rule path has characters.
-    lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect() if r[0] is not None)
+    # No more lengths than the longest rule path has characters.
+    lengths, most_labels = rules.agg(F.sort_array(F.collect_set(F.length("path"))), F.max(F.size(F.split("host", r"\.")))).first()
 
     source = F.col(url)
     added = {"host": url_host(source), "path": url_path(source)}
     keyed = pages.withColumns({f"_url_{k}": v for k, v in added.items()})
     urls = keyed.select("_url_host", "_url_path").distinct()
-    asked = urls.select("*", F.explode(_expressions(F.col("_url_host"), F.col("_url_path"), lengths or [0])).alias("_asked"))
+    asked = urls.select("*", F.explode(_expressions(F.col("_url_host"), F.col("_url_path"), most_labels or 1, lengths or [0])).alias("_asked"))
     asked = asked.withColumn("_asked", F.sha2("_asked", 256)).withColumn("_prefix", F.left("_asked", F.lit(PREFIX_DIGITS)))
     best = (
         asked.join(known, "_prefix").where(F.col("_asked") == F.col("_digest"))

@@ -21,6 +21,7 @@ def test_urls_get_the_longest_fitting_rule(spark):
         "http://other.org/abc": ("other.org", "/abc", "other.org/a", "block"),
         "no url": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
+        f"http://{'a.' * 20_000}net/es/": (f"{'a.' * 20_000}net", "/es/", "net/es/", "block"),
     }
     pages = spark.createDataFrame([(u, 7) for u in [*cases, "no url"]], "url string, rule int")
     got = url_rules.judge_urls(pages, rules).collect()
@@ -44,6 +45,16 @@ def test_shards_are_gapless_equal_and_whole(spark, odd_docs, no_docs):
     assert sharding.shuffle_into_shards(no_docs).count() == 0
 
 
+def test_equal_rows_spread_over_buckets(spark):
+    docs = spark.range(3_000).select(F.when(F.col("id") >= 2_000, F.col("id")).alias("doc_id"), F.lit("same words").alias("text"),
+                                     F.create_map(F.lit("k"), F.lit(1)).alias("extra"))
+    buckets = sharding._ordered(docs, 1, 1_000, "text").groupBy(F.pmod("_order", F.lit(30))).count().collect()
+    assert len(buckets) == 30 and max(r["count"] for r in buckets) < 200
+    rows = sharding.shuffle_into_shards(docs, shards=7, bucket_bytes=1_000).collect()
+    assert Counter(r["doc_id"] for r in rows) == Counter({None: 2_000} | dict.fromkeys(range(2_000, 3_000), 1))
+    assert len({(r["shard"], r["slot"]) for r in rows}) == 3_000 and all(r["extra"] == {"k": 1} for r in rows)
+
+
 def test_only_lines_on_many_sites_go(spark, no_docs):
     rows = [(i, f"s{i}", f"Subscribe now\nown line {i}\n\nseen on four\n" if i < 4 else f" Subscribe now \nown line {i}") for i in range(6)]
     rows += [(10 + i, "s0", "often on one site") for i in range(20)] + [(50, None, None), (51, "s1", ""), (None, "s2", "Subscribe now")]
