@@ -45,10 +45,13 @@ def _compressors(*dictionaries: bytes) -> list[Callable[[bytes], bytes]]:
 
 
 def _features(texts: list[bytes], compressors: list[Callable[[bytes], bytes]]) -> np.ndarray:
-    """The normalised difference of a text's two compressed sizes, how far it shrinks, its length, and products of these."""
+    """The normalised difference of a text's two compressed sizes; and what calibrates it: how far the text shrinks, its length, and products.
+
+    Chance differences grow with the root of the length, so that is the norm.
+    """
     sizes = np.array([[*(len(c(t)) for c in compressors), len(t)] for t in texts], float).reshape(-1, 3)
     good, bad, length = sizes.T
-    difference, shrink, length = (bad - good) / (bad + good), good / (length + 1), np.log1p(length)
+    difference, shrink, length = (bad - good) / np.sqrt(length + 1), good / (length + 1), np.log1p(length)
     base = [difference, shrink, length]
     return np.column_stack(base + [a * b for i, a in enumerate(base) for b in base[i:]])
 

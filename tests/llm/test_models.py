@@ -28,6 +28,13 @@ def test_quality_is_learnt_from_other_rows(spark, no_docs):
     assert compression.score_quality(no_docs, labels).count() == 0
 
 
+def test_the_size_difference_carries_the_score(spark):
+    # Bad texts are made up of syllables in another order than good ones.
+    good, bad = ([" ".join(prose(i, 60)[::step].split()).encode() for i in range(start, start + 200)] for start, step in ((0, 1), (500, -1)))
+    features = compression._features(good[100:] + bad[100:], compression._compressors(*(b"\n".join(t[:100]) for t in (good, bad))))
+    assert ((features[:, 0] > 0) == np.repeat([True, False], 100)).mean() > 0.95
+
+
 def _all_paths(model, symbols):
     states = range(len(model.start))
     total = 0.0
@@ -126,11 +133,40 @@ def test_token_files_hold_the_tokenizers_ids(spark, odd_docs, no_docs, tmp_path,
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def _places(doc, item):
+    """Place and number of every run of five words of both texts."""
+    numbers = {}
+    return [np.array(column, np.int64) for words in (doc, item) for column in
+            zip(*((i, numbers.setdefault(tuple(words[i : i + 5]), len(numbers))) for i in range(len(words) - 4)))]
+
+
 def test_tiles_mark_the_longest_matches_first():
-    places = lambda doc, item: tuple(np.array([(d, i) for d in range(len(doc) - 4) for i in range(len(item) - 4) if doc[d : d + 5] == item[i : i + 5]]).T)
     item = list("abcdefghijklmnop")
     doc = item[8:] + ["."] + item[:8] + ["."] + item[:6]
-    assert sorted(decontam.tiles(*places(doc, item))) == [(0, 8, 8), (9, 0, 8)]
+    assert sorted(decontam.tiles(*_places(doc, item))) == [(0, 8, 8), (9, 0, 8)]
+
+
+@pytest.mark.parametrize("pairs", (1, 50, 1 << 20))
+def test_matches_are_all_runs_that_cannot_grow(monkeypatch, pairs):
+    monkeypatch.setattr(decontam, "PAIRS", pairs)
+    draw = random.Random(pairs)
+    for _ in range(20):
+        doc, item = ([draw.choice("ab") for _ in range(draw.randint(5, 60))] for _ in range(2))
+        want = set()
+        for d in range(len(doc)):
+            for i in range(len(item)):
+                n = next((k for k in range(60) if d + k >= len(doc) or i + k >= len(item) or doc[d + k] != item[i + k]), 60)
+                if n >= 5 and not (d and i and doc[d - 1] == item[i - 1]):
+                    want.add((-n, d, i))
+        got = list(decontam._matches(*_places(doc, item), 5))
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_repetitive_texts_are_tiled_in_parts(spark):
+    docs = spark.createDataFrame([(1, "so " * 100_000), (2, "so " * 50 + "no " * 50), (None, "no")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, "so " * 100), (None, "no " * 40)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["coverage"] for r in decontam.find_passages(docs, benchmark).collect()}
+    assert got == {(1, 0): 1, (2, None): 1}
 
 
 def test_passages_are_found_in_any_order(spark, odd_docs, no_docs):
