@@ -30,6 +30,26 @@ def test_urls_get_the_longest_fitting_rule(spark):
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_verdicts_equal_those_of_all_rules_tried_in_turn(spark):
+    draw = random.Random(8)
+    host = lambda: ".".join(draw.choice("abC") for _ in range(draw.randint(1, 4)))
+    path = lambda: "".join(draw.choice("/x") for _ in range(draw.randint(0, 4)))
+    rules = {(host().lower(), "/" + path()): draw.choice(("allow", "block")) for _ in range(40)}
+    urls = [f"http://{host()}{draw.choice(('', '/' + path()))}{draw.choice(('', '?x', '#/'))}" for _ in range(500)]
+    got = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"),
+                               spark.createDataFrame([(*k, v) for k, v in rules.items()], "host string, path string, verdict string"))
+    want = []
+    for url in urls:
+        rest = url[7:].split("?")[0].split("#")[0]
+        name, slash, tail = rest.partition("/")
+        name, tail = name.lower(), slash + tail
+        fitting = [(len(h + p), len(h), v == "block", h + p) for (h, p), v in rules.items()
+                   if (name == h or name.endswith("." + h)) and tail.startswith(p)]
+        best = max(fitting, default=(0, 0, False, None))
+        want.append((url, name, tail, best[3], "block" if best[2] else "allow"))
+    assert Counter(map(tuple, got.collect())) == Counter(want)
+
+
 def test_shards_are_gapless_equal_and_whole(spark, odd_docs, no_docs):
     docs = odd_docs.withColumn("slot", F.lit("old"))
     shuffled = sharding.shuffle_into_shards(docs, shards=6, bucket_bytes=4_000)
@@ -66,6 +86,19 @@ def test_only_lines_on_many_sites_go(spark, no_docs):
     assert line_spread.drop_widespread_lines(no_docs).count() == 0
 
 
+def test_dropped_lines_equal_a_plain_count_of_sites(spark):
+    draw = random.Random(9)
+    rows = [(i, draw.choice([None, *"abcdefghij"]), "\n".join(f"line {int(draw.paretovariate(0.4)) % 300}" for _ in range(draw.randint(0, 12))))
+            for i in range(400)]
+    sites = defaultdict(set)
+    for _, site, text in rows:
+        for line in text.split("\n"):
+            sites[line].add(site)
+    want = {i: "\n".join(line for line in text.split("\n") if not line or len(sites[line]) < 5) for i, _, text in rows}
+    cleaned = line_spread.drop_widespread_lines(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == want
+
+
 def _shingles(text):
     words = text.split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
