@@ -100,16 +100,27 @@ def test_materialize_skips_committed_stage(spark, tmp_path):
 
 def test_sidecar_files_written_in_flag_order(spark, data_root, tmp_path):
     root = os.path.join(data_root, "sf0.01")
-    with pytest.raises(ValueError):  # a lot and its subfolder share a name there
-        label_plans.write_label_sidecars(spark, root)
-    bodies = label_ops.sidecar_bodies(label_plans.build_labels(spark, root)).dropDuplicates(["rel_path"]).limit(20)
-    bodies = bodies.checkpoint()
+    bodies = label_plans.write_label_sidecars(spark, root)  # a lot and its subfolder share a name there
+    assert {r["rel_path"] for r in bodies.collect()} == {
+        r["path"].split("/", 1)[1] for r in label_plans.build_labels(spark, root).collect()}
     sinks.write_files(bodies.select("rel_path", F.encode("body", "UTF-8").alias("payload")), str(tmp_path / "out"))
     for row in bodies.collect():
         text = (tmp_path / "out" / row["rel_path"]).read_text(encoding="utf-8")
         assert text == row["body"] and [line.split(";")[0] for line in text.splitlines()] == list(spec.LABEL_FLAGS)
 
 
+def test_sidecars_of_two_roots_with_one_name_are_refused(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.01")
+    stored = spark.read.parquet(f"{root}/annotation_files.parquet").limit(5)
+    # Made up: the same lot below two first folders.
+    other = stored.withColumn("path", F.regexp_replace("path", "^data/", "more/"))
+    stored.unionByName(other).write.parquet(str(tmp_path / "annotation_files.parquet"))
+    spark.read.parquet(f"{root}/code_map_files.parquet").write.parquet(str(tmp_path / "code_map_files.parquet"))
+    with pytest.raises(ValueError):
+        label_plans.run_label_sidecars(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_annotation_parsing_edge_cases(spark):
     # Made-up annotation bodies covering the delivery quirks.
     bodies = [
