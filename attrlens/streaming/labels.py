@@ -22,13 +22,9 @@ LABEL_COLUMNS = ("path", "lot", "image_id", *spec.LABEL_FLAGS)
 
 
 def start(spark: SparkSession, folder: str, pattern: str, code_map: DataFrame, sink: str, checkpoint: str,
-          files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Starts the stream over the Parquet files in ``folder`` whose names match ``pattern``."""
-    folder, pattern = store.stream_source(spark, folder, pattern)
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-              .option("pathGlobFilter", pattern)
-              .parquet(folder).select("path", "lot", "modified_at", "body"))
+    events = store.read_stream(spark, folder, pattern, files_per_trigger).select("path", "lot", "modified_at", "body")
     newest = events.groupBy("path").agg(F.max(F.struct("modified_at", "body", "lot")).alias("d"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
