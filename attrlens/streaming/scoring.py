@@ -24,14 +24,11 @@ SCORE_COLUMNS = ("lot", "filename", "path", "glasses", "beard", "mustache", "col
 
 
 def start(spark: SparkSession, folder: str, pattern: str, weights: dict[str, np.ndarray], sink: str,
-          checkpoint: str, files_per_trigger: int = 1, batch_size: int = 64,
+          checkpoint: str, files_per_trigger: int | None = None, batch_size: int = 64,
           available_now: bool = True) -> StreamingQuery:
     """Starts scoring the Parquet image-file tables in ``folder`` whose names match ``pattern``."""
-    folder, pattern = store.stream_source(spark, folder, pattern)
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    files = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-             .option("pathGlobFilter", pattern).parquet(folder)
-             .select("path", "lot", "modified_at", "length", "content"))
+    files = store.read_stream(spark, folder, pattern, files_per_trigger) \
+        .select("path", "lot", "modified_at", "length", "content")
 
     def score(batch: DataFrame, number: int) -> None:
         # A table file may be one large row group; hash-spread its rows over all task slots.
