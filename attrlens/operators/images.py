@@ -99,8 +99,9 @@ def approx_distinct_stems(images: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # ---------------------------------------------------------------- pixel stage
 
-# Decoded pixels that one output batch holds.
-BATCH_RASTER_BYTES = 64 << 20
+# Bytes of decoded pixels and of tensors that one output batch holds, each.
+BATCH_RASTER_BYTES = 16 << 20
+TENSOR_BYTES = 4 * 3 * spec.TARGET_SIZE * spec.TARGET_SIZE
 
 
 def spread(df: DataFrame, key: str = "path") -> DataFrame:
@@ -112,12 +113,15 @@ def spread(df: DataFrame, key: str = "path") -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
-def bounded(batches, limit: int = BATCH_RASTER_BYTES):
-    """Cuts Arrow batches so that the decoded rasters of each stay under ``limit`` bytes, or are one image."""
+def bounded(batches, limit: int = BATCH_RASTER_BYTES, least: int = 0):
+    """Cuts Arrow batches so that the decoded rasters of each stay under ``limit`` bytes, or are one image.
+
+    Each image counts as ``least`` bytes at least: what is made of a small image may be larger than it.
+    """
     for batch in batches:
         start = size = 0
         for i, content in enumerate(batch.column("content")):
-            more = png.raster_bytes(content.as_py())
+            more = max(png.raster_bytes(content.as_py()), least)
             if i > start and size + more > limit:
                 yield batch.slice(start, i - start)
                 start, size = i, 0
@@ -136,7 +140,7 @@ def _raster(decoded):
 
 
 def _process(mode: str, threshold: int, size: int, batches, norm=None):
-    for batch in bounded(batches):
+    for batch in bounded(batches, least=TENSOR_BYTES):
         contents = batch.column("content").to_pylist()
         keys = batch.drop_columns(["content"])
         if mode == "box":
@@ -214,16 +218,18 @@ def _key_fields(df: DataFrame, keys: list[str]) -> list[T.StructField]:
 
 
 def pixel_job(images: DataFrame, mode: str, keys: list[str] = ("path", "lot", "image_id"),
-              threshold: int = spec.FOREGROUND_THRESHOLD, size: int = spec.TARGET_SIZE) -> DataFrame:
+              threshold: int = spec.FOREGROUND_THRESHOLD, size: int = spec.TARGET_SIZE, spread_rows: bool = True) -> DataFrame:
     """Runs one pixel step over catalog rows carrying ``content``.
 
     mode: 'decode' (RGB raster), 'box' (x0, y0, x1, y1), 'crop', 'resize',
     'segment' (crop then resize), 'tensor' (segment, then channel-first
     floats in 0..1; files that do not decode give no row) or 'normalized'
     (tensor standardised per channel with the fixed means and deviations).
+    ``spread_rows`` deals the files to all tasks first.
     """
     keys = list(keys)
-    source = spread(images.select(*keys, "content"))
+    source = images.select(*keys, "content")
+    source = spread(source) if spread_rows else source
     fields = _key_fields(source, keys)
     if mode == "box":
         fields += [T.StructField(n, T.IntegerType()) for n in ("x0", "y0", "x1", "y1")]

@@ -93,3 +93,5 @@ def test_batches_are_cut_by_decoded_size():
     assert [p.num_rows for p in parts] == [2, 2, 2, 3]
     assert pa.Table.from_batches(parts).column("id").to_pylist() == list(range(9))
     assert [p.num_rows for p in images.bounded([batch.slice(0, 0)])] == [0]
+    # What is made of a file may be larger than its pixels.
+    assert [p.num_rows for p in images.bounded([batch], limit=4000, least=1000)] == [4, 4, 1]
