@@ -68,3 +68,12 @@ def test_predict_final_vector_maps_fresh_scores(spark, data_root):
         assert r["barbe"] == int(s["beard"] > 0.5) and r["moustache"] == int(s["mustache"] > 0.5)
         assert r["couleur_cheveux"] == s["color"]
         assert r["taille_cheveux"] == s["hair"]
+
+
+def test_slices_give_the_logits_of_the_whole_batch():
+    weights = cnn.init_weights(spec.EXPECTED_LAYERS, 3)
+    x = np.random.default_rng(4).random((5, 64, 64, 3)).astype(np.float32)
+    whole, _ = cnn.forward_cached(x, weights, channels_last=True)
+    for got in (cnn.forward(x, weights, channels_last=True), cnn.forward(x.transpose(0, 3, 1, 2), weights)):
+        assert all(np.allclose(got[h], whole[h], atol=1e-5) for h in cnn.HEADS)
+    assert cnn.forward(x[:0], weights, channels_last=True)["color"].shape == (0, 5)
