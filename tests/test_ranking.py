@@ -67,3 +67,10 @@ def test_rows_of_one_name_spread_over_ranges(spark):
     bounds = [("lot", "same.png", i) for i in range(500, 3_000, 500)]
     sizes = ranking._with_range_index(df.withColumn("k", key), "k", "r", bounds).groupBy("r").count().collect()
     assert {r["count"] for r in sizes} == {500}
+
+
+def test_fold_column_equals_assigned_folds(spark):
+    rows = spark.range(103).select(F.concat(F.lit("name "), "id").alias("key"))
+    want = {r["key"]: r["fold"] for r in ranking.assign_folds(rows, "key", 5, 3).collect()}
+    got = rows.withColumn("fold", ranking.fold_column(rows, "key", 5, 3)).collect()
+    assert {r["key"]: r["fold"] for r in got} == want and len(got) == 103
