@@ -218,6 +218,17 @@ def test_prepare_examples_pairs_decodes_and_folds(spark):
     assert all(len(r["raster"]) == 64 * 64 * 3 for r in rows)
 
 
+def test_shards_grow_slower_than_many_examples():
+    assert [training.shard_count(n) for n in (10, 20_000, 64_000, 500_000, 1_600_000)] == [4, 10, 32, 32, 100]
+
+
+def test_fit_ends_when_the_loss_is_low_enough(spark):
+    ex, _ = _example_frame(spark, 9, 6, 1)
+    _, whole = training.fit(ex, 3, 0.01, 4, layers=SMALL_LAYERS)
+    _, short = training.fit(ex, 3, 0.01, 4, layers=SMALL_LAYERS, enough=whole[0]["train_loss"])
+    assert len(whole) == 3 and short == whole[:1]
+
+
 def test_cross_validate_logs_every_fold_and_best(spark):
     ex, _ = _example_frame(spark, 9, 6, 2)
     cv = training.cross_validate(ex, 3, 2, 0.01, 4, seed=1, run_id="r1", layers=SMALL_LAYERS)
