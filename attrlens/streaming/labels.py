@@ -22,7 +22,7 @@ LABEL_COLUMNS = ("path", "lot", "image_id", *spec.LABEL_FLAGS)
 
 
 def start(spark: SparkSession, folder: str, pattern: str, code_map: DataFrame, sink: str, checkpoint: str,
-          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+          files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
     """Starts the stream over the Parquet files in ``folder`` whose names match ``pattern``."""
     events = store.read_stream(spark, folder, pattern, files_per_trigger).select("path", "lot", "modified_at", "body")
     newest = events.groupBy("path").agg(F.max(F.struct("modified_at", "body", "lot")).alias("d"))

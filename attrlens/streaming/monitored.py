@@ -72,7 +72,7 @@ def _so_far(spark: SparkSession, out: str, known: DataFrame, before: int | None
 
 
 def run(spark: SparkSession, folder: str, name: str, weights: dict[str, np.ndarray], out: str,
-        files_per_trigger: int | None = None, batch_size: int = 64) -> None:
+        files_per_trigger: int | None = 1, batch_size: int = 64) -> None:
     """Scores all images of the table ``name`` in ``folder`` that earlier runs into ``out`` haven't scored.
 
     Each lot's job is logged as queued, then as running after every batch that

@@ -24,7 +24,7 @@ SCORE_COLUMNS = ("lot", "filename", "path", "glasses", "beard", "mustache", "col
 
 
 def start(spark: SparkSession, folder: str, pattern: str, weights: dict[str, np.ndarray], sink: str,
-          checkpoint: str, files_per_trigger: int | None = None, batch_size: int = 64,
+          checkpoint: str, files_per_trigger: int | None = 1, batch_size: int = 64,
           available_now: bool = True) -> StreamingQuery:
     """Starts scoring the Parquet image-file tables in ``folder`` whose names match ``pattern``."""
     files = store.read_stream(spark, folder, pattern, files_per_trigger) \
