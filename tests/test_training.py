@@ -2,12 +2,13 @@
 
 import hashlib
 import os
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from attrlens import spec
+from attrlens import session, spec
 from attrlens.functions import cnn
 from attrlens.operators import experiments as experiment_ops
 from attrlens.operators import training
@@ -218,6 +219,47 @@ def test_prepare_examples_pairs_decodes_and_folds(spark):
     assert all(len(r["raster"]) == 64 * 64 * 3 for r in rows)
 
 
+def test_examples_take_no_more_disk_than_their_small_images(spark):
+    rng = np.random.default_rng(6)
+    faces = [_face(rng, 20, 24) for _ in range(40)]  # made up for the test
+    images = spark.createDataFrame([(f"data/lotA/p{i}.png", "lotA", rgb_png(f)) for i, f in enumerate(faces)],
+                                   "path string, lot string, content binary")
+    labels = spark.createDataFrame([(f"data/lotA/p{i}.csv", "lotA", *[0] * len(spec.LABEL_FLAGS)) for i in range(40)],
+                                   "path string, lot string, " + ", ".join(f"{f} int" for f in spec.LABEL_FLAGS))
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names)
+    before = size()
+    ex = training.prepare_examples(labels, images, k=2, seed=1, n_shards=2)
+    assert size() - before < 40 * 64 * 64 * 3 / 2
+    whole = {r["image_path"]: r["image"]["data"] for r in training.training_set(labels, images, k=2, seed=1).collect()}
+    assert {r["path"]: r["raster"] for r in ex.collect()} == whole
+
+
+def _shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+
+def test_models_of_an_epoch_leave_the_disk(spark):
+    ex, _ = _example_frame(spark, 9, 6, 2)
+    before = _shuffle_files(spark)
+    training.fit(ex, 2, 0.01, 4, layers=SMALL_LAYERS)
+    until = time.monotonic() + 10
+    while (left := _shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left
+
+
+def test_brief_shuffles_restore_the_setting(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    with session.brief_shuffles(spark):
+        with session.brief_shuffles(spark):
+            pass
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == before
+
+
 def test_shards_grow_slower_than_many_examples():
     assert [training.shard_count(n) for n in (10, 20_000, 64_000, 500_000, 1_600_000)] == [4, 10, 32, 32, 100]
 
