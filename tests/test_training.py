@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import threading
 import time
 
 import numpy as np
@@ -56,6 +57,19 @@ def test_gradients_match_finite_differences():
             assert abs((up - down) / 2e-6 - grads[name][idx]) < 1e-5, name
 
 
+def test_batches_that_share_memory_get_their_own_gradients():
+    rng = np.random.default_rng(8)
+    w = cnn.init_weights(SMALL_LAYERS, 5)
+    room = {}
+    for n in (5, 2, 7):
+        x, t = rng.random((n, 64, 64, 3), np.float32), _targets(rng, n)
+        grads = []
+        for memory in (room, None):
+            logits, cache = cnn.forward_cached(x, w, channels_last=True, room=memory)
+            grads.append(cnn.backward(cnn.multitask_loss(logits, t)[1], w, cache))
+        assert all(np.array_equal(grads[0][name], grads[1][name]) for name in w)
+
+
 def test_loss_matches_direct_formulas():
     logits = {"glasses": np.array([[0.0], [2.0]]), "beard": np.array([[-1.0], [1.0]]),
               "mustache": np.array([[3.0], [-3.0]]), "color": np.array([[0.0] * 5, [1.0, 0, 0, 0, 2.0]]),
@@ -320,6 +334,23 @@ def test_search_writes_runs_the_experiment_queries_read(spark, data_root, tmp_pa
     assert checks and all(c["status"] == "ok" for c in checks)
 
 
+def test_trials_run_side_by_side(spark, tmp_path, monkeypatch):
+    from attrlens.plans import training as training_plans
+
+    both = threading.Barrier(2, timeout=60)
+
+    def cross_validate(ex, k, epochs, lr, batch_size, seed, run_id):
+        if len(started) < 2:
+            started.append(run_id)
+            both.wait()
+        return training.CrossValidation(run_id, [("fold0_mean_acc", 0, 0.5)], 0, 0.5, cnn.init_weights(SMALL_LAYERS, 1))
+
+    started = []
+    monkeypatch.setattr(training, "cross_validate", cross_validate)
+    trials, _ = training_plans.search(spark, spark.range(2).coalesce(1), str(tmp_path), n_trials=2, k=2)
+    assert [r["is_best"] for r in trials.orderBy("trial").collect()] == [True, False]
+
+
 # Made-up learnable images for the test: the face box takes one of five
 # colours (the colour target) and a dark bar across the eyes marks glasses.
 _FILLS = ((200, 40, 40), (40, 200, 40), (40, 40, 200), (200, 200, 40), (120, 40, 160))
