@@ -57,6 +57,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -71,8 +72,31 @@ class WordEncoder:
         # Special tokens are matched before letters are lowered, so texts that would gain one keep their case.
         lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
         self.lowers = self.by_words and lowers
+        # Ids that end what the tokenizer takes for a word.  If all bytes can end one, every word has such an id.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = None
+        if self.by_words and suffix and all(c + suffix in vocabulary for c in ByteLevel.alphabet()):
+            self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.plain = self._plain()
         self.forget()
 
+    def _plain(self):
+        """A tokenizer with the same model that only splits at blanks, if words of a-z reach the model as they are."""
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
+
+        prepare, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if self.ends is None or parts is None or any(set(s) <= set(ascii_lowercase) for s in self.special):
+            return self.tokenizer
+        for word in (ascii_lowercase, *ascii_lowercase):
+            if prepare is not None and prepare.normalize_str(word) != word or [w for w, _ in parts.pre_tokenize_str(word)] != [word]:
+                return self.tokenizer
+        plain = Tokenizer(self.tokenizer.model)
+        plain.pre_tokenizer = WhitespaceSplit()
+        return plain
+
     def _fewer_words(self, texts: pa.Array) -> pa.Array:
         """Texts with the same ids but fewer distinct words."""
         if self.parts_marks:
@@ -98,11 +122,28 @@ class WordEncoder:
         coded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.array([i for ids in coded for i in ids], np.int32), np.array([len(ids) for ids in coded])
 
+    def _letter_ids(self, words: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
+        """``_ids`` of words of letters, which need no border if each ends only once."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(self.ends[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._ids(words)
+
     def _learn(self, words: list[str]) -> None:
-        learnt = [self._ids(words[i : i + 1024]) for i in range(0, len(words), 1024)]
-        ids, sizes = (np.concatenate(x) for x in zip(*learnt))
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes.astype(np.int32))
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words)) & (self.ends is not None)
+        latin = letters & np.fromiter((w.isascii() and w.islower() for w in words), bool, len(words))
+        starts, sizes, learnt, length = np.zeros(len(words), np.int64), np.zeros(len(words), np.int32), [self.ids], len(self.ids)
+        for kind, ids_of in (
+            (latin, lambda some: self._letter_ids(some, self.plain)),
+            (letters & ~latin, lambda some: self._letter_ids(some, self.tokenizer)),
+            (~letters, self._ids),
+        ):
+            places = np.flatnonzero(kind)
+            for some in (places[i : i + 1024] for i in range(0, len(places), 1024)):
+                ids, n = ids_of([words[i] for i in some])
+                starts[some], sizes[some] = length + np.cumsum(n) - n, n
+                learnt.append(ids)
+                length += len(ids)
+        self.ids, self.starts, self.sizes = np.concatenate(learnt), np.append(self.starts, starts), np.append(self.sizes, sizes)
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text's followed by ``end_id``, and where each text begins (and the end)."""

@@ -133,6 +133,22 @@ def test_token_files_hold_the_tokenizers_ids(spark, odd_docs, no_docs, tmp_path,
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_words_of_letters_are_encoded_without_borders(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer, encoder = Tokenizer.from_str(definition), token_files.WordEncoder(definition)
+    bordered, ids_of = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda words: bordered.extend(words) or ids_of(words))
+    # Two words of the last text fall into letters and marks when they are normalized, so its words need borders.
+    for text, borders in (("the wordless größe ΟΔΟΣ 東京 ends", 0), ("it's 42 e-mails", 3), ("\ufb1dab İstanbul née", 3)):
+        bordered.clear()
+        want = [*tokenizer.encode(text, add_special_tokens=False).ids, token_files.END_ID]
+        assert encoder.encode(pa.array([text]))[0].tolist() == want
+        assert len(bordered) == borders, text
+
+
 def _places(doc, item):
     """Place and number of every run of five words of both texts."""
     numbers = {}
