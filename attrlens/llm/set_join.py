@@ -30,8 +30,10 @@ SLOTS, SLOTS_A_ROW = 1 << 22, 1 << 16
 STEPS = 8
 # No set above this size is treated as small; a set of so many shingles has about a hundred pairs.
 LARGEST_SMALL = 64
+# Bins that a set's shingles are counted in.
+BINS = 256
 
-_SET = "key long, text_id long, size int, node long, first array<long>, scanned double"
+_SET = "key long, text_id long, size int, node long, first array<long>, scanned double, bins array<tinyint>"
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -85,7 +87,10 @@ def _first(size: Column | np.ndarray, percent: int) -> Column | np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], levels: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    """Size and hash of each text's set, its first shingles in the common order, and how long their lists are, about."""
+    """Size and hash of each text's set, its first shingles in the common order, and how long their lists are, about.
+
+    ``bins`` has the number of shingles by their last bits, up to 127.
+    """
     for batch in batches:
         for start, texts in slices(batch.column("text")):
             text, hashes = _shingles(texts)
@@ -105,10 +110,12 @@ def _sets(batches: Iterator[pa.RecordBatch], levels: np.ndarray, percent: int) -
             kept = place <= _first(size, percent)[text]
             ends = np.append(0, np.cumsum(np.bincount(text[kept], minlength=len(texts))))
             scanned = np.bincount(text[kept], 2.0 ** (level[kept] / STEPS), len(texts))
+            bins = np.bincount(text * BINS + (hashes % np.uint64(BINS)).astype(np.int64), minlength=len(texts) * BINS)
             yield pa.record_batch([
                 batch.column("key").slice(start, len(texts)), batch.column("text_id").slice(start, len(texts)), pa.array(size, pa.int32()), pa.array(mix64(whole + size.astype(np.uint64)).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[kept].view(np.int64))), pa.array(scanned),
-            ], names=["key", "text_id", "size", "node", "first", "scanned"])
+                pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BINS, pa.int32()), pa.array(np.minimum(bins, 127), pa.int8())),
+            ], names=["key", "text_id", "size", "node", "first", "scanned", "bins"])
 
 
 def _largest_small(sets: DataFrame, percent: int) -> int:
@@ -167,8 +174,12 @@ def overlaps(a: pa.Array, b: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return shared, sizes - shared
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) of nodes whose texts share enough."""
+def _alike(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) of nodes whose texts share enough.
+
+    Shingles that only one of two sets has are at least as many as their bins
+    differ by, which rules out most pairs before any text is moved.
+    """
 
     @F.arrow_udf("boolean")
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -178,8 +189,14 @@ def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             found.append(100 * shared >= percent * all_)
         return pa.array(np.concatenate(found))
 
-    one = lambda side: texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
-    return pairs.join(one("a"), "a").join(one("b"), "b").where(alike("text_a", "text_b")).select("a", "b")
+    binned = lambda side: sets.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("text_id", "size", "bins")))
+    apart = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda total, x: total + x)
+    near = stage(pairs.join(binned("a"), "a").join(binned("b"), "b").where(
+        apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)).select("a", "b", "text_id_a", "text_id_b"), "near-pairs")
+    ids = stage(near.select(F.explode(F.array("text_id_a", "text_id_b")).alias("text_id")).distinct(), "compared-ids")
+    compared = stage(texts.join(ids, "text_id").dropDuplicates(["text_id"]), "compared-texts")
+    one = lambda side: compared.select(F.col("text_id").alias(f"text_id_{side}"), F.col("text").alias(f"text_{side}"))
+    return near.join(one("a"), "text_id_a").join(one("b"), "text_id_b").where(alike("text_a", "text_b")).select("a", "b")
 
 
 def _links(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -195,9 +212,7 @@ def _links(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     members = stage(postings.join(lists.drop("n"), "key"), "lists")
     led = members.select("*", *(F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("node", "size", "place"))).where(
         (F.col("node") != F.col("lead_node")) & _can_be_alike("", "lead_", percent))
-    listed = sets.select("node", "text_id").join(members.select("node").distinct(), "node")
-    wanted = stage(texts.join(listed, "text_id").dropDuplicates(["node"]).select("node", "text"), "compared-texts")
-    near = stage(_alike(led.select(F.col("node").alias("a"), F.col("lead_node").alias("b")).distinct(), wanted, percent), "links")
+    near = stage(_alike(led.select(F.col("node").alias("a"), F.col("lead_node").alias("b")).distinct(), sets, texts, percent), "links")
 
     placed = members.drop("lead").join(components(near), "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stage(placed, "placed")
@@ -209,7 +224,7 @@ def _links(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     other = hopeful.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "component")))
     apart = hopeful.join(other, "key").where(
         (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")) & _can_be_alike("", "other_", percent))
-    return near.union(_alike(apart.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct(), wanted, percent))
+    return near.union(_alike(apart.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct(), sets, texts, percent))
 
 
 def alike_components(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = MIN_PERCENT) -> DataFrame:

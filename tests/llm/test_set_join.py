@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from attrlens.llm import set_join
@@ -60,12 +61,33 @@ def test_components_are_those_of_all_pairs(spark, odd_docs, monkeypatch):
     docs = spark.createDataFrame([(100 + i, t, "en", "s1", 1) for i, t in enumerate(rows)], SCHEMA).union(odd_docs).withColumn("place", F.lit(1))
     want = _by_hand(docs.collect())
     assert 150 < len({c for *_, c in want}) < len(want) - 150
-    for border in (None, 0, 12, 64):
+    for border, all_rare in ((None, False), (0, False), (12, False), (64, False), (0, True), (64, True)):
         if border is not None:
             monkeypatch.setattr(set_join, "_largest_small", lambda *_, b=border: b)
+        if all_rare:
+            monkeypatch.setattr(set_join, "_common_shingles", lambda _: np.zeros(set_join.SLOTS, np.uint8))
         got = set_join.alike_components(docs).collect()
         assert sorted((str(r["doc_id"]), r["n_shingles"], r["component_id"]) for r in got) == want
 
 
+def test_only_texts_that_can_be_alike_are_fetched(spark, monkeypatch):
+    """Two thirds of a text's shingles are in another one too; two texts have a near copy each."""
+    texts = [f"{prose(i // 2, 204)} {prose(500 + i, 100)}" for i in range(20)]
+    texts += [f"{text} end" for text in texts[:2]]
+    docs = spark.createDataFrame([(i, t, "en", "s1", 1) for i, t in enumerate(texts)], SCHEMA)
+    rows, stage = {}, set_join.stage
+
+    def counted(df, label):
+        written = stage(df, label)
+        rows[label] = rows.get(label, 0) + written.count()
+        return written
+
+    monkeypatch.setattr(set_join, "stage", counted)
+    monkeypatch.setattr(set_join, "_common_shingles", lambda _: np.zeros(set_join.SLOTS, np.uint8))
+    got = {r["doc_id"]: r["component_id"] for r in set_join.alike_components(docs).collect()}
+    assert got == {**{i: i for i in range(20)}, 20: 0, 21: 1}
+    assert rows["compared-texts"] == 4
+
+
 def test_no_texts(no_docs):
     assert set_join.alike_components(no_docs).count() == 0
