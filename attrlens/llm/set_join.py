op12_shingle_set_join: keys of rare shingles are shuffled once

Symptom: Finding the sets that share a key shuffled all keys twice, though most keys occur in one set only.
Evidence: On 0.51 GB an event log shows 475 MB written for the keys and 651 MB for their counts and earliest sets; of 23 million keys 3.5 million had company.
Fix: Lists of rare shingles are short at any size of the input, so a window finds their size and earliest set where the keys have arrived. Common shingles, whose lists may be long, still are counted first and joined then, so Spark can split them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1009 -> 665 s, shuffle 5.24 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 5.03 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 285 MB; at 6 GB of input CPU 15097 -> 4647 s, shuffle 70.59 -> 20.65 GB, spill 5.00 -> 0.00 GB, read 45.81 -> 51.32 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 1141 -> 419 MB; with hot keys, at 0.6 GB of input CPU 460 -> 459 s, shuffle 1.21 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.58 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 105 MB.

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrlens.llm.common import stage, table, without
@@ -33,7 +33,7 @@ LARGEST_SMALL = 64
 # Bins that a set's shingles are counted in.
 BINS = 256
 
-_SET = "key long, text_id long, size int, node long, first array<long>, scanned double, bins array<tinyint>"
+_SET = "key long, text_id long, size int, node long, first array<long>, n_rare int, scanned double, bins array<tinyint>"
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -89,6 +89,7 @@ def _first(size: Column | np.ndarray, percent: int) -> Column | np.ndarray:
 def _sets(batches: Iterator[pa.RecordBatch], levels: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     """Size and hash of each text's set, its first shingles in the common order, and how long their lists are, about.
 
+    ``n_rare`` of the first shingles are no more frequent than chance has it.
     ``bins`` has the number of shingles by their last bits, up to 127.
     """
     for batch in batches:
@@ -110,12 +111,13 @@ def _sets(batches: Iterator[pa.RecordBatch], levels: np.ndarray, percent: int) -
             kept = place <= _first(size, percent)[text]
             ends = np.append(0, np.cumsum(np.bincount(text[kept], minlength=len(texts))))
             scanned = np.bincount(text[kept], 2.0 ** (level[kept] / STEPS), len(texts))
+            rare = np.bincount(text[kept & (level == 0)], minlength=len(texts))
             bins = np.bincount(text * BINS + (hashes % np.uint64(BINS)).astype(np.int64), minlength=len(texts) * BINS)
             yield pa.record_batch([
                 batch.column("key").slice(start, len(texts)), batch.column("text_id").slice(start, len(texts)), pa.array(size, pa.int32()), pa.array(mix64(whole + size.astype(np.uint64)).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[kept].view(np.int64))), pa.array(scanned),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[kept].view(np.int64))), pa.array(rare, pa.int32()), pa.array(scanned),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BINS, pa.int32()), pa.array(np.minimum(bins, 127), pa.int8())),
-            ], names=["key", "text_id", "size", "node", "first", "scanned", "bins"])
+            ], names=["key", "text_id", "size", "node", "first", "n_rare", "scanned", "bins"])
 
 
 def _largest_small(sets: DataFrame, percent: int) -> int:
@@ -139,15 +141,29 @@ def _largest_small(sets: DataFrame, percent: int) -> int:
 def _postings(sets: DataFrame, border: int, percent: int) -> DataFrame:
     """Keys of all sets: pairs of first shingles up to the border's size, single ones from the size on that can be like a larger set.
 
-    ``place`` is where the key's last shingle is in the set, less one for a pair.
+    ``place`` is where the key's last shingle is in the set, less one for a pair; ``common`` is whether that shingle is common.
     """
     size, first = F.col("size"), _first(F.col("size"), percent)
-    entry = lambda key, place: F.struct(key.alias("key"), place.cast("int").alias("place"))
-    single = F.transform(F.slice("first", 1, first), lambda x, i: entry(x, i))
-    pairs = F.flatten(F.transform("first", lambda x, i: F.transform(F.slice("first", 1, i), lambda y: entry(F.xxhash64(y, x), i - 1))))
+    entry = lambda key, place, i: F.struct(key.alias("key"), place.cast("int").alias("place"), (i >= F.col("n_rare")).alias("common"))
+    single = F.transform(F.slice("first", 1, first), lambda x, i: entry(x, i, i))
+    pairs = F.flatten(F.transform("first", lambda x, i: F.transform(F.slice("first", 1, i), lambda y: entry(F.xxhash64(y, x), i - 1, i))))
     in_lists = sets.where(size * 100 >= percent * (border + 1)).select("node", "size", F.inline(single))
     small = sets.where((size > 1) & (size <= border)).select("node", "size", F.inline(pairs))
-    return in_lists.union(small).select("key", "node", "size", "place")
+    return in_lists.union(small).select("key", "node", "size", "place", "common")
+
+
+def _lists(sets: DataFrame, border: int, percent: int) -> DataFrame:
+    """The postings whose key others have too, each with the earliest of its list as ``lead``.
+
+    Lists of rare shingles are short, so they are sorted out where they meet.
+    A common one may be in much of the input; its list is never in one place.
+    """
+    columns = ["key", "node", "size", "place"]
+    lead, of_key = F.min(F.struct("place", "node", "size")), Window.partitionBy("key")
+    rare = _postings(sets, border, percent).where("NOT common").select(*columns, F.count(F.lit(1)).over(of_key).alias("n")).where("n > 1")
+    common = _postings(sets.where(F.col("n_rare") < F.size("first")), border, percent).where("common").select(columns)
+    lists = common.groupBy("key").agg(F.count(F.lit(1)).alias("n"), lead.alias("lead")).where("n > 1")
+    return rare.select(*columns, lead.over(of_key).alias("lead")).union(common.join(lists, "key").select(*columns, "lead"))
 
 
 def _can_be_alike(a: str, b: str, percent: int) -> Column:
@@ -207,9 +223,7 @@ def _links(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     Then only sets that are still in different components are compared with
     each other, unless their sizes and the key's places rule it out.
     """
-    postings = _postings(sets, _largest_small(sets, percent), percent)
-    lists = postings.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "node", "size")).alias("lead")).where("n > 1")
-    members = stage(postings.join(lists.drop("n"), "key"), "lists")
+    members = stage(_lists(sets, _largest_small(sets, percent), percent), "lists")
     led = members.select("*", *(F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("node", "size", "place"))).where(
         (F.col("node") != F.col("lead_node")) & _can_be_alike("", "lead_", percent))
     near = stage(_alike(led.select(F.col("node").alias("a"), F.col("lead_node").alias("b")).distinct(), sets, texts, percent), "links")

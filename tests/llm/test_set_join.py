@@ -89,5 +89,11 @@ def test_only_texts_that_can_be_alike_are_fetched(spark, monkeypatch):
     assert rows["compared-texts"] == 4
 
 
+def test_lists_have_all_sets_of_a_key_and_their_earliest(spark):
+    sets = spark.createDataFrame([(i, 10, [i, i + 1, 100, 101], 2) for i in range(9)], "node long, size int, first array<long>, n_rare int")
+    got = {(r["key"], r["node"], r["lead"]["node"]) for r in set_join._lists(sets, 0, 80).collect()}
+    assert got == {(key, node, key) for key in range(1, 9) for node in (key - 1, key)} | {(100, node, 0) for node in range(9)}
+
+
 def test_no_texts(no_docs):
     assert set_join.alike_components(no_docs).count() == 0
