op12_shingle_set_join: counts of shingles take a byte where they are small

Symptom: Each task that counts shingles shuffled a table of four million counts of four bytes each.
Evidence: On 0.51 GB an event log shows 258 MB written for these tables, half of the input's size; nearly all counts are below 256.
Fix: Each part of a table has the narrowest integers that hold its counts.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1009 -> 665 s, shuffle 5.24 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 5.03 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 285 MB; at 6 GB of input CPU 15097 -> 4647 s, shuffle 70.59 -> 20.65 GB, spill 5.00 -> 0.00 GB, read 45.81 -> 51.32 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 1141 -> 419 MB; with hot keys, at 0.6 GB of input CPU 460 -> 459 s, shuffle 1.21 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.58 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 105 MB.

@@ -52,7 +52,8 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in slices(batch.column("text")):
             np.add.at(counts, _slot(_shingles(texts)[1]), np.int32(1))
     if counts.any():
-        rows = counts.reshape(-1, SLOTS_A_ROW)
+        # Most rows have small counts, which fit in a byte each.
+        rows = [r.astype(np.min_scalar_type(r.max())) for r in counts.reshape(-1, SLOTS_A_ROW)]
         yield pa.record_batch([pa.array(range(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())], names=["row", "counts"])
 
 
@@ -61,7 +62,7 @@ def _commonness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(SLOTS_A_ROW, np.int64))
     for batch in batches:
         for row, counts in zip(batch.column("row").to_pylist(), batch.column("counts")):
-            total[row] += np.frombuffer(counts.as_buffer(), np.int32)
+            total[row] += np.frombuffer(counts.as_buffer(), f"u{counts.as_buffer().size // SLOTS_A_ROW}")
     levels = []
     for counts in total.values():
         usual = np.median(counts)
