@@ -30,7 +30,7 @@ def start(spark: SparkSession, folder: str, pattern: str, code_map: DataFrame, s
     def upsert(batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.select("path", F.col("d.lot").alias("lot"), F.col("d.modified_at").alias("modified_at"),
                                   F.col("d.body").alias("body"))
-        coded = ops.with_codes(ops.with_parsed_lines(deliveries))
+        coded = ops.with_codes(ops.with_parsed_lines(deliveries, spec.WANTED_KEYS))
         encoded = ops.encode_labels(coded, code_map)
         image_id = paths.strip_suffix(paths.basename(F.col("path")))
         rows = encoded.select("path", "lot", image_id.alias("image_id"), *spec.LABEL_FLAGS)

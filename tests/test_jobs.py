@@ -121,6 +121,16 @@ def test_sidecars_of_two_roots_with_one_name_are_refused(spark, data_root, tmp_p
     assert not (tmp_path / "out").exists()
 
 
+def test_only_lines_of_wanted_keys_are_parsed_for_codes(spark):
+    # Made-up annotation bodies: repeated and quoted keys, a missing value, no line and no body.
+    bodies = [('"glasses", 11 ,extra\n\nnose,5\r\nglasses,0\nhair,3.0',), ("nose\nhair\nhair,2\r",), ("",), (None,)]
+    docs = spark.createDataFrame(bodies, "body string")
+    got = [r["lines"] for r in label_ops.with_parsed_lines(docs, spec.WANTED_KEYS).collect()]
+    assert got == [[(1, "glasses", "11", 11), (4, "glasses", "0", 0), (5, "hair", "3.0", None)], [(2, "hair", "", None), (3, "hair", "2", 2)], [], None]
+    every = [r["lines"] for r in label_ops.with_parsed_lines(docs).collect()]
+    assert got == [lines and [line for line in lines if line["key"] in spec.WANTED_KEYS] for lines in every]
+
+
 def test_annotation_parsing_edge_cases(spark):
     # Made-up annotation bodies covering the delivery quirks.
     bodies = [
